@@ -89,13 +89,18 @@ def dense_grid(values: DataFrame, series: DataFrame, key, n: int, value_cols: li
     typed = {c: values.schema[c].dataType for c in value_cols}
     skeleton = (
         series.select(*key).distinct()
-        .select(*key, F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).cast("long").alias(CHUNK))
+        .select(*key, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_chunks - 1).cast("long"))).alias(CHUNK))
+        # Spread the (series, chunk) seeds before each expands to chunk_rows rows.
+        .repartition(*key, CHUNK)
         .select(
             *key,
             CHUNK,
             F.explode(
-                F.sequence(F.col(CHUNK) * chunk_rows, F.least(F.col(CHUNK) * chunk_rows + chunk_rows, F.lit(n)) - 1)
-            ).cast("long").alias(POS),
+                F.sequence(
+                    F.col(CHUNK) * F.lit(chunk_rows).cast("long"),
+                    F.least(F.col(CHUNK) * chunk_rows + chunk_rows, F.lit(n).cast("long")) - 1,
+                )
+            ).alias(POS),
         )
         .select(*key, CHUNK, POS, *[F.lit(None).cast(t).alias(c) for c, t in typed.items()])
     )
