@@ -33,6 +33,7 @@ SEED = 42
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
     sess.prepare(spark)
+    sess.checkpoint_root(spark)
     return Tables(spark, data_dir)
 
 
@@ -55,14 +56,16 @@ def usable_wind_power(spark, data_dir):
 
 def weather_vw_series(spark, data_dir, export_to: str | None = None):
     t = _tables(spark, data_dir)
-    series = fc.weather_vw_series(t.forecast_values, t.german_stations)
+    sess.checkpoint_root(spark)
+    series = fc.weather_vw_series(t.forecast_values, t.german_stations).checkpoint()
     _export_matrix(spark, series, "timestamp", "series", "vw", export_to, "weather_vw_matrix")
     return series
 
 
 def weather_direction_series(spark, data_dir, export_to: str | None = None):
     t = _tables(spark, data_dir)
-    series = fc.weather_direction_series(t.forecast_values, t.german_stations)
+    sess.checkpoint_root(spark)
+    series = fc.weather_direction_series(t.forecast_values, t.german_stations).checkpoint()
     _export_matrix(spark, series, "timestamp", "series", "dd", export_to, "weather_dd_matrix")
     return series
 
@@ -151,13 +154,13 @@ def _quarter_grid(series: DataFrame, key: str, time_col: str, value: str):
 
 
 def zone_generation_series(spark, data_dir, export_to: str | None = None):
-    series = market.zone_generation_series(_tables(spark, data_dir).market_generation)
+    series = market.zone_generation_series(_tables(spark, data_dir).market_generation).checkpoint()
     _export_matrix(spark, series, "datetime", "mapcode", "actualgenerationoutput", export_to, "generation_matrix")
     return series
 
 
 def zone_generation_forecast_series(spark, data_dir, export_to: str | None = None):
-    series = market.zone_generation_forecast_series(_tables(spark, data_dir).market_wind_solar)
+    series = market.zone_generation_forecast_series(_tables(spark, data_dir).market_wind_solar).checkpoint()
     _export_matrix(spark, series, "datetime", "mapcode", "aggregatedgenerationforecast", export_to,
                    "generation_forecast_matrix")
     return series
@@ -329,7 +332,8 @@ def _matrix(spark, data_dir, **kw):
 
 
 def training_set(spark, data_dir, export_to: str | None = None):
-    matrix = _matrix(spark, data_dir)
+    sess.checkpoint_root(spark)
+    matrix = _matrix(spark, data_dir).checkpoint()
     _export_matrix(spark, matrix, "timestamp", "column", "value", export_to, "training_matrix")
     return matrix
 

@@ -187,33 +187,28 @@ def interpolate_circular(grid: DataFrame, key, value: str, stride: int = 4, wrap
     key = _keys(key)
     part = [*key, CHUNK]
     w = Window.partitionBy(*part).orderBy(POS)
-    # Value at the first row of the next chunk, for anchors at a chunk's end.
+    # First row of each chunk, for the anchors of the previous chunk's end.
     heads = grid.groupBy(*part).agg(
-        F.max(F.when(F.col(POS) % chunk_rows == 0, F.struct(F.lit(1).alias("x"), F.col(value).alias("v")))).alias("_head")
+        F.min(F.struct(F.col(POS).alias("p"), F.col(value).alias("v"))).alias("_head")
     )
     nxt = heads.select(
         *part, F.lead("_head").over(Window.partitionBy(*key).orderBy(CHUNK)).alias("_next_head"),
-        F.lead(CHUNK).over(Window.partitionBy(*key).orderBy(CHUNK)).alias("_next_chunk"),
     )
     out = join_small(grid, nxt, part, "left", max_rows=2_000_000)
     k = (F.col(POS) % stride).cast("int")
-    chunk_end = (F.col(CHUNK) + 1) * chunk_rows
     a_expr = F.lit(None).cast("double")
     b_expr = F.lit(None).cast("double")
     for j in range(1, stride):
         a_expr = F.when(k == j, F.lag(value, j).over(w)).otherwise(a_expr)
         b_in = F.lead(value, stride - j).over(w)
-        b_cross = F.when(
-            (F.col(POS) - j + stride == chunk_end) & (F.col("_next_chunk") == F.col(CHUNK) + 1),
-            F.col("_next_head.v"),
-        )
+        b_cross = F.when(F.col(POS) - j + stride == F.col("_next_head.p"), F.col("_next_head.v"))
         b_expr = F.when(k == j, F.coalesce(b_in, b_cross)).otherwise(b_expr)
     out = out.withColumn("_a", a_expr).withColumn("_b", b_expr)
     filled = F.when(
         (k > 0) & F.col("_a").isNotNull() & F.col("_b").isNotNull(),
         angle_step(F.col("_a"), F.col("_b"), k, stride, wrap),
     ).otherwise(F.col(value))
-    return out.withColumn(value, filled).drop("_a", "_b", "_next_head", "_next_chunk")
+    return out.withColumn(value, filled).drop("_a", "_b", "_next_head")
 
 
 # ---------------------------------------------------------------------------

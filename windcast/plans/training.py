@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windcast.functions.numeric import mask_infinite, round_half_even
-from windcast.functions.timekeys import ntz
+from windcast.session import checkpoint_root
 from windcast.operators import timeseries as ts
 from windcast.operators.joins import join_small
 from windcast.operators.sampling import split_sizes
@@ -75,6 +75,10 @@ def training_matrix(generation: DataFrame, capacity: DataFrame, forecasts: DataF
                                     F.col("vw").alias("value"), F.lit(STATION).alias("kind")))
     )
     values = join_small(values, positions, "timestamp", max_rows=5_000_000).drop("timestamp")
+    # The aligned inputs feed the grid, the column count and the threshold:
+    # cut the lineage once so none of them recomputes the sources.
+    checkpoint_root(spark)
+    values = values.checkpoint()
     columns = values.select("column", "kind").distinct()
     grid = ts.dense_grid(values, columns, ["column", "kind"], n, ["value"])
     anchored = ts.with_anchors(grid, ["column", "kind"], "value")
@@ -91,12 +95,13 @@ def training_matrix(generation: DataFrame, capacity: DataFrame, forecasts: DataF
     )
     matrix = anchored.select("column", ts.POS, filled.alias("value"))
 
+    dd_stations = 0
     if with_direction:
-        matrix = matrix.unionByName(
-            _direction_columns(forecasts, stations, positions, n, matrix)
-        )
+        direction = _direction_columns(forecasts, stations, positions, n, matrix).checkpoint()
+        dd_stations = direction.select("column").distinct().count() // 2
+        matrix = matrix.unionByName(direction)
 
-    n_columns = matrix.select("column").distinct().count()
+    n_columns = columns.count() + (2 * dd_stations if with_direction else 0)
     threshold = min_values if min_values is not None else default_min_values(n_columns)
     counts = matrix.groupBy(ts.POS).agg(F.count("value").alias("_nn"))
     kept = counts.where(F.col("_nn") >= threshold).select(ts.POS)

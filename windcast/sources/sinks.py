@@ -79,6 +79,7 @@ class ForecastTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._cached: DataFrame | None = None
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -89,19 +90,19 @@ class ForecastTable:
 
     def read(self) -> DataFrame:
         """All rows, in table column order."""
-        if not self.exists():
-            return self.spark.createDataFrame([], FORECASTS)
-        df = (
-            self.spark.read.schema(self.stored_schema)
-            .option("basePath", self.path)
-            .parquet(self.path)
-        )
-        return df.select(*[f.name for f in FORECASTS.fields])
+        return self.read_with_run().select(*[f.name for f in FORECASTS.fields])
 
     def read_with_run(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], self.stored_schema)
-        return self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(self.path)
+        """All rows with the run partition column.
+
+        The file listing is kept until the next write through this object,
+        so repeated reads between writes list the run folders once.
+        """
+        if self._cached is None:
+            if not self.exists():
+                return self.spark.createDataFrame([], self.stored_schema)
+            self._cached = self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(self.path)
+        return self._cached
 
     def loaded_runs(self) -> DataFrame:
         """One row per stored run time."""
@@ -113,6 +114,7 @@ class ForecastTable:
         # Rebalance by run: one file per run, with adaptive splitting of a
         # run large enough to skew a task.
         overwrite_partitions(out.hint("rebalance", RUN_PARTITION), self.path, [RUN_PARTITION])
+        self._cached = None
 
     def rewrite_runs(self, keep, runs: list[str], staging: str) -> None:
         """Keep only rows satisfying ``keep`` (a Column) in the given run partitions.
@@ -129,6 +131,7 @@ class ForecastTable:
         survivors = {r[0] for r in staged.select(RUN_PARTITION).distinct().collect()}
         if survivors:
             overwrite_partitions(staged, self.path, [RUN_PARTITION])
+        self._cached = None
         emptied = [r for r in runs if r not in survivors]
         clear_partitions(self.spark, self.path, self.stored_schema, [RUN_PARTITION],
                          [{RUN_PARTITION: r} for r in emptied])
