@@ -139,19 +139,22 @@ def direction_sectors(forecasts: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def serving_timeline(forecasts: DataFrame, stations: DataFrame,
-                     history_after: dt.datetime = dt.datetime(2020, 5, 10)) -> DataFrame:
+                     history_after: dt.datetime = dt.datetime(2020, 5, 10),
+                     run: dt.datetime | None = None) -> DataFrame:
     """Next-hour history after a cutoff, plus the whole newest run, with serving wind power.
 
     The two parts are kept together without removing repeats.  A selected
     station without rows in the newest run gives one row with null times and
-    wind power 0.
+    wind power 0.  ``run`` scores a given run instead of the newest; history
+    then stops at that run.
     """
     cols = ["forecast_timestamp", "time_of_prediction", "stationid"]
     vw = physics.usable_wind_power(fill_null=False)
-    history = restrict_stations(
-        filter_lead(forecasts).where(F.col("forecast_timestamp") > ntz(history_after)), stations
-    ).select(*cols, vw.alias("vw"))
-    run = newest_run(forecasts)
+    recent = filter_lead(forecasts).where(F.col("forecast_timestamp") > ntz(history_after))
+    if run is not None:
+        recent = recent.where(F.col("time_of_prediction") < ntz(run))
+    history = restrict_stations(recent, stations).select(*cols, vw.alias("vw"))
+    run = newest_run(forecasts) if run is None else run
     latest = restrict_stations(of_run(forecasts, run), stations).select(*cols, vw.alias("vw"))
     selected = stations.select("stationid").distinct()
     missing = selected.join(latest.select("stationid").distinct(), "stationid", "left_anti").select(

@@ -9,7 +9,9 @@ overwrite files it is still reading.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +76,16 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, parti
 
 
 class ForecastTable:
-    """The forecast table: Parquet partitioned by run (``run=yyyyMMddHH``)."""
+    """The forecast table: Parquet partitioned by run (``run=yyyyMMddHH``).
+
+    A small run manifest (``_runs``, hidden from partition discovery) records
+    every stored run and whether it has been checked against a retention
+    rule.  Finding loaded runs and the runs retention must look at then needs
+    neither a listing of all run folders nor a scan of the rows.
+    """
+
+    MANIFEST = "_runs"
+    UNCHECKED, EMPTY = "unchecked", "empty"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -85,46 +96,110 @@ class ForecastTable:
     def stored_schema(self) -> T.StructType:
         return T.StructType(FORECASTS.fields + [T.StructField(RUN_PARTITION, T.StringType())])
 
-    def exists(self) -> bool:
-        return _has_data(self.spark, self.path)
+    # -- manifest -------------------------------------------------------------
+
+    _MANIFEST_SCHEMA = "run string, run_time timestamp_ntz, state string, version long"
+
+    def manifest(self) -> dict[str, tuple]:
+        """Run id -> (run time, state), latest record per run."""
+        mpath = f"{self.path}/{self.MANIFEST}"
+        if not _has_data(self.spark, mpath):
+            return self._bootstrap_manifest()
+        rows = self.spark.read.schema(self._MANIFEST_SCHEMA).parquet(mpath).collect()
+        latest: dict[str, tuple] = {}
+        for r in sorted(rows, key=lambda r: r["version"]):
+            latest[r["run"]] = (r["run_time"], r["state"])
+        return latest
+
+    def _bootstrap_manifest(self) -> dict[str, tuple]:
+        """Manifest of a table written without one: its run folders, all unchecked."""
+        if not _exists(self.spark, self.path):
+            return {}
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        runs = {}
+        for st in fs.listStatus(jpath):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{RUN_PARTITION}="):
+                rid = name.split("=", 1)[1]
+                runs[rid] = (dt.datetime.strptime(rid, "%Y%m%d%H"), self.UNCHECKED)
+        if runs:
+            self.record({r: v[1] for r, v in runs.items()}, {r: v[0] for r, v in runs.items()})
+        return runs
+
+    def record(self, states: dict[str, str], times: dict[str, dt.datetime] | None = None) -> None:
+        """Append manifest records (run id -> state)."""
+        if not states:
+            return
+        known = {} if times is not None else self.manifest()
+        version = time.time_ns()
+        rows = [(r, (times or {}).get(r) or known.get(r, (None,))[0], st, version) for r, st in states.items()]
+        self.spark.createDataFrame(rows, self._MANIFEST_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{self.path}/{self.MANIFEST}")
 
-    def read(self) -> DataFrame:
-        """All rows, in table column order."""
-        return self.read_with_run().select(*[f.name for f in FORECASTS.fields])
+    def stored_runs(self) -> dict[str, tuple]:
+        """Runs holding rows: run id -> (run time, state)."""
+        return {r: v for r, v in self.manifest().items() if v[1] != self.EMPTY}
+
+    # -- rows -----------------------------------------------------------------
+
+    def exists(self) -> bool:
+        return bool(self.stored_runs())
 
-    def read_with_run(self) -> DataFrame:
-        """All rows with the run partition column.
+    def read_with_run(self, runs: list[str] | None = None) -> DataFrame:
+        """Rows with the run partition column, of all runs or of the given ones.
 
-        The file listing is kept until the next write through this object,
-        so repeated reads between writes list the run folders once.
+        The full-table file listing is kept until the next write through this
+        object, so repeated reads between writes list the run folders once.
         """
+        if runs is not None:
+            if not runs:
+                return self.spark.createDataFrame([], self.stored_schema)
+            paths = [f"{self.path}/{RUN_PARTITION}={r}" for r in runs]
+            return self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(*paths)
         if self._cached is None:
             if not self.exists():
                 return self.spark.createDataFrame([], self.stored_schema)
             self._cached = self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(self.path)
         return self._cached
 
+    def read(self) -> DataFrame:
+        """All rows, in table column order."""
+        return self.read_with_run().select(*[f.name for f in FORECASTS.fields])
+
     def loaded_runs(self) -> DataFrame:
-        """One row per stored run time."""
-        return self.read().select("time_of_prediction").distinct()
+        """One row per stored run time (from the manifest)."""
+        times = sorted({v[0] for v in self.stored_runs().values()})
+        return self.spark.createDataFrame([(t.isoformat(sep=" "),) for t in times], "t string") \
+            .select(F.to_timestamp_ntz("t").alias("time_of_prediction"))
 
-    def write_runs(self, rows: DataFrame) -> None:
-        """Append whole runs; a run already stored is replaced, so retries are idempotent."""
+    def write_runs(self, rows: DataFrame, runs: dict[str, dt.datetime] | None = None) -> None:
+        """Append whole runs; a run already stored is replaced, so retries are idempotent.
+
+        Rows are range-partitioned on (run, station): small runs share a
+        task, a very large run is split over several, and every task writes
+        its own runs in parallel.
+        """
         out = rows.select(*[f.name for f in FORECASTS.fields]).withColumn(RUN_PARTITION, run_id("time_of_prediction"))
-        # Rebalance by run: one file per run, with adaptive splitting of a
-        # run large enough to skew a task.
-        overwrite_partitions(out.hint("rebalance", RUN_PARTITION), self.path, [RUN_PARTITION])
+        if runs is None:
+            runs = {r[0]: r[1] for r in out.groupBy(RUN_PARTITION).agg(F.max("time_of_prediction")).collect()}
+        if not runs:
+            return
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        overwrite_partitions(out.repartitionByRange(n, RUN_PARTITION, "stationid"), self.path, [RUN_PARTITION])
         self._cached = None
+        self.record({r: self.UNCHECKED for r in runs}, runs)
 
-    def rewrite_runs(self, keep, runs: list[str], staging: str) -> None:
+    def rewrite_runs(self, keep, runs: list[str], staging: str) -> list[str]:
         """Keep only rows satisfying ``keep`` (a Column) in the given run partitions.
 
         The kept rows of those runs are staged, then swapped in per run; runs
-        left without rows are emptied.
+        left without rows are emptied.  Returns the emptied runs.
         """
         if not runs:
-            return
-        current = self.read_with_run().where(F.col(RUN_PARTITION).isin(runs))
+            return []
+        current = self.read_with_run(runs)
         current.where(keep).write.mode("overwrite").partitionBy(RUN_PARTITION).parquet(staging)
         staged = self.spark.read.schema(self.stored_schema).option("basePath", staging).parquet(staging) \
             if _has_data(self.spark, staging) else self.spark.createDataFrame([], self.stored_schema)
@@ -135,6 +210,9 @@ class ForecastTable:
         emptied = [r for r in runs if r not in survivors]
         clear_partitions(self.spark, self.path, self.stored_schema, [RUN_PARTITION],
                          [{RUN_PARTITION: r} for r in emptied])
+        if emptied:
+            self.record({r: self.EMPTY for r in emptied})
+        return emptied
 
 
 class MonthTable:
