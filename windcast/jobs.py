@@ -368,11 +368,8 @@ def zone_scaler_statistics(spark, data_dir, seed: int = SEED):
 def train_zone_models(spark, data_dir, seed: int = SEED):
     matrix = _checkpointed_matrix(spark, data_dir)
     root = sess.work_dir(spark, "train_zone_models")
-    metrics, stats, models = zone_models.train_zone_models(matrix, seed, model_dir=f"{root}/models")
-    stats.write.mode("overwrite").partitionBy("zone").parquet(f"{root}/scaler")
-    order = [(z, i, f) for z, m in models.items() for i, f in enumerate(m.features)]
-    spark.createDataFrame(order, "zone string, position int, feature string") \
-        .write.mode("overwrite").parquet(f"{root}/feature_order")
+    metrics, stats, models = zone_models.train_zone_models(matrix, seed)
+    zone_models.save_zone_models(models, stats, root)
     return metrics
 
 
@@ -439,12 +436,52 @@ def serving_features(spark, data_dir, seed: int = SEED):
 def forecast_zones(spark, data_dir, now: dt.datetime = DEFAULT_FORECAST_TIME, seed: int = SEED):
     t = _tables(spark, data_dir)
     matrix = _checkpointed_matrix(spark, data_dir)
+    root = sess.work_dir(spark, "forecast_zones")
     _metrics, stats, models = zone_models.train_zone_models(matrix, seed)
+    # Serving reads the models and statistics back, as a separate scoring job would.
+    zone_models.save_zone_models(models, stats, f"{root}/models")
+    models, stats = zone_models.load_zone_models(spark, f"{root}/models")
     grid = serving.serving_vw_grid(t.forecast_values, t.german_stations)
-    features = serving.serving_features(grid, stats.checkpoint())
+    features = serving.serving_features(grid, stats)
     result = serving.forecast_zones(features, models, now).checkpoint()
-    root = sess.work_dir(spark, "forecast_zones")
     result.write.mode("append").parquet(f"{root}/predictions")
     export_csv(result.orderBy("forecast_timestamp").coalesce(1), f"{root}/predictions_csv",
                header=False, null_value="-")
     return result
+
+
+def forecast_zone_errors(spark, data_dir, now: dt.datetime = DEFAULT_FORECAST_TIME, seed: int = SEED):
+    """How good the zone forecasts are where actual generation is known.
+
+    Per zone, over forecast quarter hours with an actual value: rows, mean
+    absolute error of the model, mean absolute error of predicting the
+    training target mean, and the skill 1 - mae / baseline_mae.
+    """
+    from windcast.schemas import ZONES
+
+    t = _tables(spark, data_dir)
+    matrix = _checkpointed_matrix(spark, data_dir)
+    _metrics, stats, models = zone_models.train_zone_models(matrix, seed)
+    rows = zone_models.assign_split(matrix, seed)
+    means = {r["zone"]: r["m"] for r in rows.where("train").groupBy("zone").agg(F.avg("label").alias("m")).collect()}
+    grid = serving.serving_vw_grid(t.forecast_values, t.german_stations)
+    predicted = serving.forecast_zones(serving.serving_features(grid, stats.checkpoint()), models, now)
+    actual = market.zone_generation_series(t.market_generation)
+    parts = []
+    for zone, (mapcode, _c) in ZONES.items():
+        fc_col = f"DE_{zone}_FC"
+        pairs = predicted.select("forecast_timestamp", F.col(fc_col).alias("fc")).join(
+            actual.where(F.col("mapcode") == mapcode).select(
+                F.col("datetime").alias("forecast_timestamp"), F.col("actualgenerationoutput").alias("actual")),
+            "forecast_timestamp",
+        ).where(F.col("actual").isNotNull() & F.col("fc").isNotNull())
+        parts.append(pairs.agg(
+            F.lit(zone).alias("zone"),
+            F.count(F.lit(1)).alias("n"),
+            F.avg(F.abs(F.col("fc") - F.col("actual"))).alias("mae"),
+            F.avg(F.abs(F.lit(means.get(zone)) - F.col("actual"))).alias("baseline_mae"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("skill", 1 - F.col("mae") / F.col("baseline_mae"))

@@ -65,33 +65,24 @@ def latest_capacity_records(capacity: DataFrame, n: int = CAPACITY_RECORDS) -> l
 def capacity_as_of(times: DataFrame, records: list[dict], time_col: str = "datetime") -> DataFrame:
     """Per time and zone, the capacity of the latest record at or before the time with a value.
 
-    The few capacity records travel inside the expression as a literal array,
-    so the as-of lookup is a per-row projection: no join and no shuffle.
-    ``capacity_share`` divides by the zone's greatest recorded value.
+    The few capacity records travel inside the expression as literal arrays,
+    so the as-of lookup is a per-row projection over one scan of the times:
+    no join and no shuffle.  ``capacity_share`` divides by the zone's greatest
+    recorded value.
     """
-    out = []
+    entry_type = T.ArrayType(T.StructType([
+        T.StructField("d", T.TimestampNTZType()), T.StructField("v", T.DoubleType())]))
+    per_zone = []
     for zone, (_mapcode, cap_col) in ZONES.items():
         recs = [(r["datum"], r[cap_col]) for r in records if r[cap_col] is not None]
-        entries = F.array(
-            *[F.struct(ntz(d).alias("d"), F.lit(float(v)).alias("v")) for d, v in recs]
-        ) if recs else F.array().cast(T.ArrayType(T.StructType([
-            T.StructField("d", T.TimestampNTZType()), T.StructField("v", T.DoubleType())])))
-        valid = F.filter(entries, lambda e: e["d"] <= F.col(time_col))
-        latest = F.array_max(valid)
+        entries = F.array(*[F.struct(ntz(d).alias("d"), F.lit(float(v)).alias("v")) for d, v in recs]) \
+            if recs else F.array().cast(entry_type)
+        cap = F.array_max(F.filter(entries, lambda e: e["d"] <= F.col(time_col)))["v"]
         top = max((v for _, v in recs), default=None)
-        cap = latest["v"]
-        out.append(
-            times.select(
-                F.col(time_col).alias("datetime"),
-                F.lit(zone).alias("zone"),
-                cap.alias("capacity"),
-                (cap / F.lit(top)).alias("capacity_share") if top else F.lit(None).cast("double").alias("capacity_share"),
-            )
-        )
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result
+        share = cap / F.lit(top) if top else F.lit(None).cast("double")
+        per_zone.append(F.struct(F.lit(zone).alias("zone"), cap.alias("capacity"), share.alias("capacity_share")))
+    out = times.select(time_col, F.inline(F.array(*per_zone)))
+    return out if time_col == "datetime" else out.withColumnRenamed(time_col, "datetime")
 
 
 def capacity_at_generation_times(generation: DataFrame, capacity: DataFrame) -> DataFrame:

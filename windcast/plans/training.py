@@ -132,17 +132,14 @@ def _direction_columns(forecasts, stations, positions, n, matrix) -> DataFrame:
 
 
 def zone_labels(matrix: DataFrame) -> DataFrame:
-    """Per zone and time with a target: ``(zone, timestamp, label)``."""
-    parts = []
+    """Per zone and time with a target: ``(zone, timestamp, label)``, one scan of the matrix."""
+    zone_of = F.lit(None).cast("string")
     for zone, (mapcode, _c) in ZONES.items():
-        parts.append(
-            matrix.where((F.col("column") == mapcode) & F.col("value").isNotNull())
-            .select(F.lit(zone).alias("zone"), "timestamp", F.col("value").alias("label"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        zone_of = F.when(F.col("column") == mapcode, F.lit(zone)).otherwise(zone_of)
+    targets = [mapcode for mapcode, _c in ZONES.values()]
+    return matrix.where(F.col("column").isin(*targets) & F.col("value").isNotNull()).select(
+        zone_of.alias("zone"), "timestamp", F.col("value").alias("label")
+    )
 
 
 def station_features(matrix: DataFrame) -> DataFrame:
