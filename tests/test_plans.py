@@ -36,5 +36,8 @@ def test_scan_reads_only_used_columns(spark, small_dir):
 
 
 def test_market_filters_are_pushed_down(spark, small_dir):
-    text = plan(jobs.zone_generation_series(spark, small_dir))
+    from windcast.plans import market
+    from windcast.sources.tables import read_table
+
+    text = plan(market.zone_generation_series(read_table(spark, small_dir, "market_generation")))
     assert "EqualTo(resolutioncode,PT15M)" in text and "EqualTo(productiontype,Wind Onshore)" in text

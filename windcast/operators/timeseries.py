@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from windcast.functions.angles import angle_step
 from windcast.functions.timekeys import epoch_seconds, from_epoch_seconds
-from windcast.operators.joins import join_small
 
 CHUNK_ROWS = 4096
 POS, CHUNK = "_pos", "_chunk"
@@ -61,7 +60,9 @@ def time_positions(times: DataFrame, time_col: str, chunk_seconds: int = 30 * 86
             F.sum("_n").over(Window.orderBy("_tchunk").rowsBetween(_UNB, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    ranked = join_small(t, offsets, "_tchunk")
+    # The offsets (one row per time chunk) are joined plainly: adaptive
+    # execution broadcasts them from their measured size.
+    ranked = t.join(offsets, "_tchunk")
     within = F.row_number().over(Window.partitionBy("_tchunk").orderBy(time_col)) - 1
     return ranked.select(time_col, (F.col("_offset") + within).cast("long").alias(POS))
 
@@ -141,7 +142,9 @@ def with_anchors(grid: DataFrame, key, value: str, forward: bool = True, backwar
         F.last("_last", True).over(by_chunk).alias("_carry_prev"),
         F.last("_first", True).over(by_chunk_desc).alias("_carry_next"),
     )
-    out = join_small(out, carry, part, "left", max_rows=2_000_000)
+    # The rows are already hash-partitioned on (series, chunk) by the windows,
+    # so only the small per-chunk table moves for this join.
+    out = out.join(carry, part, "left")
     if forward:
         out = out.withColumn("_prev", F.coalesce("_prev", "_carry_prev"))
     if backward:
@@ -194,7 +197,7 @@ def interpolate_circular(grid: DataFrame, key, value: str, stride: int = 4, wrap
     nxt = heads.select(
         *part, F.lead("_head").over(Window.partitionBy(*key).orderBy(CHUNK)).alias("_next_head"),
     )
-    out = join_small(grid, nxt, part, "left", max_rows=2_000_000)
+    out = grid.join(nxt, part, "left")
     k = (F.col(POS) % stride).cast("int")
     a_expr = F.lit(None).cast("double")
     b_expr = F.lit(None).cast("double")

@@ -64,7 +64,8 @@ def training_matrix(generation: DataFrame, capacity: DataFrame, forecasts: DataF
     weather = weather_vw_series(forecasts, stations)
 
     times = targets.select(F.col("datetime").alias("timestamp")).unionByName(caps.select("timestamp"))
-    positions = ts.time_positions(times, "timestamp")
+    checkpoint_root(spark)
+    positions = ts.time_positions(times, "timestamp").checkpoint()
     n = positions.count()
 
     values = (
@@ -77,7 +78,6 @@ def training_matrix(generation: DataFrame, capacity: DataFrame, forecasts: DataF
     values = join_small(values, positions, "timestamp", max_rows=5_000_000).drop("timestamp")
     # The aligned inputs feed the grid, the column count and the threshold:
     # cut the lineage once so none of them recomputes the sources.
-    checkpoint_root(spark)
     values = values.checkpoint()
     columns = values.select("column", "kind").distinct()
     grid = ts.dense_grid(values, columns, ["column", "kind"], n, ["value"])
@@ -103,11 +103,13 @@ def training_matrix(generation: DataFrame, capacity: DataFrame, forecasts: DataF
 
     n_columns = columns.count() + (2 * dd_stations if with_direction else 0)
     threshold = min_values if min_values is not None else default_min_values(n_columns)
+    # The filled matrix feeds both the per-time counts and the result.
+    matrix = matrix.checkpoint()
     counts = matrix.groupBy(ts.POS).agg(F.count("value").alias("_nn"))
     kept = counts.where(F.col("_nn") >= threshold).select(ts.POS)
     last = kept.orderBy(F.col(ts.POS).desc()).limit(drop_last)
-    kept = kept.join(last, ts.POS, "left_anti")
-    kept_times = join_small(positions, kept, ts.POS, "left_semi", max_rows=5_000_000)
+    # One row per kept time: bounded by the time axis, not by the columns.
+    kept_times = positions.join(kept.join(last, ts.POS, "left_anti"), ts.POS, "left_semi").checkpoint()
     out = join_small(matrix, kept_times, ts.POS, max_rows=5_000_000)
     return out.select("timestamp", "column", round_half_even("value", 2).alias("value"))
 
