@@ -15,6 +15,8 @@ QUERIES = [
 
 
 def plan(df) -> str:
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
