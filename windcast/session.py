@@ -59,3 +59,15 @@ def prepare(spark: SparkSession) -> None:
     """Apply the session settings the jobs need on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def ship_by_value(*modules) -> None:
+    """Pickle the given modules' functions by value for Python workers.
+
+    Functions handed to ``mapInArrow`` then travel with the job, so
+    executors need not have this package installed or on their path.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
