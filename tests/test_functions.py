@@ -14,7 +14,7 @@ def one(spark, row, schema, *cols):
     return spark.createDataFrame([row], schema).select(*cols).first()
 
 
-def test_physics_reference_point(spark):
+def test_physics_worked_point(spark):
     r = one(spark, (101325.0, 288.15, 283.15, 10.0), "pppp double, ttt double, td double, ff double",
             physics.saturation_pressure().alias("e"), physics.relative_humidity().alias("phi"),
             physics.moist_gas_constant().alias("rf"), physics.air_density().alias("rho"),

@@ -1,6 +1,6 @@
-"""Reference SQL of the queries whose result SQL can state.
+"""Expected-result SQL of the queries whose result SQL can state.
 
-Each query with reference SQL has a ``<query>.sql`` file in the ``sql``
+Each query with expected-result SQL has a ``<query>.sql`` file in the ``sql``
 folder beside the module that computes it.  The SQL is written for DuckDB
 over the stored tables registered as views under their names; the tests
 compare every such query with it.
@@ -14,7 +14,7 @@ _ROOT = Path(__file__).parent
 
 
 def sql_files() -> dict[str, Path]:
-    """Query name -> its reference SQL file."""
+    """Query name -> its expected-result SQL file."""
     return {p.stem: p for p in sorted(_ROOT.glob("*/sql/*.sql"))}
 
 

@@ -54,16 +54,16 @@ def lead_parts(valid="forecast_timestamp", run="time_of_prediction") -> tuple[Co
     return day, hour
 
 
-def saturation_pressure(ttt="ttt", units: str = "reference") -> Column:
+def saturation_pressure(ttt="ttt", units: str = "stored") -> Column:
     """Saturation vapour pressure e = 6.112 exp(17.62 c / (243.12 + c)), c = ttt - 273.15."""
     c = finite(ttt) - KELVIN
     return SAT_E0 * F.exp(SAT_C2 * c / (SAT_C3 + c))
 
 
-def relative_humidity(ttt="ttt", td="td", units: str = "reference") -> Column:
+def relative_humidity(ttt="ttt", td="td", units: str = "stored") -> Column:
     """phi = exp(17.5043 td/(241.2+td) - 17.5043 ttt/(241.2+ttt)).
 
-    The reference applies the Celsius constants to Kelvin inputs;
+    The forecast pipeline applies these Celsius constants to the stored Kelvin values;
     ``units='physical'`` converts to Celsius first.
     """
     t, d = finite(ttt), finite(td)
@@ -72,7 +72,7 @@ def relative_humidity(ttt="ttt", td="td", units: str = "reference") -> Column:
     return F.exp(RH_C2 * d / (RH_C3 + d) - RH_C2 * t / (RH_C3 + t))
 
 
-def moist_gas_constant(pppp="pppp", ttt="ttt", td="td", units: str = "reference") -> Column:
+def moist_gas_constant(pppp="pppp", ttt="ttt", td="td", units: str = "stored") -> Column:
     """Rf = 287.058 / (1 - phi (e / p) (1 - 287.058/461.523))."""
     p = finite(pppp)
     if units == "physical":
@@ -82,19 +82,19 @@ def moist_gas_constant(pppp="pppp", ttt="ttt", td="td", units: str = "reference"
     return R_DRY / (1 - phi * (e / p) * (1 - R_DRY / R_VAPOUR))
 
 
-def air_density(pppp="pppp", ttt="ttt", td="td", units: str = "reference") -> Column:
+def air_density(pppp="pppp", ttt="ttt", td="td", units: str = "stored") -> Column:
     """rho = p / (T Rf)."""
     return finite(pppp) / (finite(ttt) * moist_gas_constant(pppp, ttt, td, units))
 
 
-def wind_power_density(pppp="pppp", ttt="ttt", td="td", ff="ff", units: str = "reference") -> Column:
+def wind_power_density(pppp="pppp", ttt="ttt", td="td", ff="ff", units: str = "stored") -> Column:
     """Raw wind power density vw = (rho/2) ff^3, without speed limits."""
     v = finite(ff)
     return (air_density(pppp, ttt, td, units) / 2) * v * v * v
 
 
 def usable_wind_power(pppp="pppp", ttt="ttt", td="td", ff="ff", fill_null: bool = True,
-                      units: str = "reference") -> Column:
+                      units: str = "stored") -> Column:
     """Wind power density when 3 < ff < 32 m/s (strict), otherwise 0.
 
     With ``fill_null`` (training) a missing result is 0; without it (serving) a

@@ -140,6 +140,7 @@ def _quarter_grid(series: DataFrame, key: str, time_col: str, value: str):
     from windcast.functions.timekeys import ntz
     from windcast.operators import timeseries as ts
 
+    series = sess.materialize(series)
     b = series.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
     if b["lo"] is None:
         return None, None
@@ -397,20 +398,17 @@ def _network_run(spark, data_dir, seed, epochs=60):
 
 
 def fit_network(spark, data_dir, seed: int = SEED, epochs: int = 60):
+    """Per zone: checks run, best epoch and validation loss, held-out errors and the mean baseline."""
+    from windcast.models.network import evaluate
+
     data, scale, best, ctl = _network_run(spark, data_dir, seed, epochs)
+    scores = evaluate(data, best, scale, "test")
     out = []
     for z in sorted(best):
-        m, s = scale[z]
-        test = data.where((F.col("zone") == z) & (F.col("part") == "test")).select("fv", "y").toPandas()
-        fit_mean = m
-        pred = predict(best[z], list(test["fv"])) * (s or 1.0) + m if len(test) else []
-        err = (pred - test["y"].to_numpy()) if len(test) else []
-        mse = float((err ** 2).mean()) if len(test) else None
-        mae = float(abs(err).mean()) if len(test) else None
-        base = float(((test["y"] - fit_mean) ** 2).mean()) if len(test) else None
-        out.append((z, len(ctl[z].history) * 10, ctl[z].best_epoch, float(ctl[z].best) if ctl[z].best_epoch > 0 else None,
-                    mse, mae, base))
-    return spark.createDataFrame(out, "zone string, epochs_checked int, best_epoch int, best_val_loss double, "
+        n, mse, mae, base = scores.get(z, (0, None, None, None))
+        best_loss = float(ctl[z].best) if ctl[z].best_epoch > 0 else None
+        out.append((z, len(ctl[z].history), ctl[z].best_epoch, best_loss, mse, mae, base))
+    return spark.createDataFrame(out, "zone string, checks int, best_epoch int, best_val_loss double, "
                                       "test_mse double, test_mae double, baseline_mse double")
 
 

@@ -68,8 +68,11 @@ def _next_hour_rows(forecasts: DataFrame, stations: DataFrame, cols) -> DataFram
 
 
 def weather_vw_series(forecasts: DataFrame, stations: DataFrame, shift_hours: int = -1) -> DataFrame:
-    """Training wind power per station, ``<stationid>_vw``, shifted to the energy interval."""
-    rows = _next_hour_rows(forecasts, stations, ["pppp", "ttt", "td", "ff"])
+    """Training wind power per station, ``<stationid>_vw``, shifted to the energy interval.
+
+    Exact repeats collapse in one distinct on the (narrow) result rows.
+    """
+    rows = restrict_stations(filter_lead(forecasts), stations)
     return rows.select(
         F.timestamp_add("HOUR", F.lit(shift_hours), F.col("forecast_timestamp")).alias("timestamp"),
         F.concat("stationid", F.lit("_vw")).alias("series"),
@@ -79,11 +82,11 @@ def weather_vw_series(forecasts: DataFrame, stations: DataFrame, shift_hours: in
 
 def weather_direction_series(forecasts: DataFrame, stations: DataFrame, shift_hours: int = -1) -> DataFrame:
     """Wind direction per station, ``<stationid>_dd``, shifted to the energy interval."""
-    rows = _next_hour_rows(forecasts, stations, ["dd"])
+    rows = restrict_stations(filter_lead(forecasts), stations)
     return rows.select(
         F.timestamp_add("HOUR", F.lit(shift_hours), F.col("forecast_timestamp")).alias("timestamp"),
         F.concat("stationid", F.lit("_dd")).alias("series"),
-        F.col("dd"),
+        finite("dd").alias("dd"),
     ).distinct()
 
 

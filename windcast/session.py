@@ -71,3 +71,17 @@ def ship_by_value(*modules) -> None:
 
     for module in modules:
         cloudpickle.register_pickle_by_value(module)
+
+
+def materialize(df):
+    """Cut the lineage of a result that several later steps read.
+
+    Uses a reliable checkpoint in the session's checkpoint folder when one is
+    set (it survives lost executors), otherwise caches.
+    """
+    sc = df.sparkSession.sparkContext
+    if df.sparkSession.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir():
+        if not sc.getCheckpointDir():
+            checkpoint_root(df.sparkSession)
+        return df.checkpoint()
+    return df.cache()
