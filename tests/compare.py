@@ -23,6 +23,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0):
+        return tuple(_norm(x) for x in list(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -40,17 +42,27 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row)
+    def k(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, tuple):
+            return (2, tuple(k(x) for x in v))
+        return (1, round(v, 6) if isinstance(v, float) else v)
+    return tuple(k(v) for v in row)
 
 
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    pdf = pdf[columns].astype(object).where(pd.notna(pdf[columns]), None)
+    pdf = pdf[columns].astype(object)
+    pdf = pdf.apply(lambda col: col.map(lambda v: None if (not hasattr(v, "__len__") and pd.isna(v)) else v))
     return sorted((tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False)), key=_key)
 
 
 def same_value(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) or isinstance(b, tuple):
+        return (isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b)
+                and all(same_value(x, y, rel, abs_) for x, y in zip(a, b)))
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     return a == b
