@@ -25,6 +25,8 @@ def _norm(v):
         return None
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "ndim") and v.ndim > 0):
         return tuple(_norm(x) for x in list(v))
+    if pd.isna(v):
+        return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -53,7 +55,6 @@ def _key(row):
 
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     pdf = pdf[columns].astype(object)
-    pdf = pdf.apply(lambda col: col.map(lambda v: None if (not hasattr(v, "__len__") and pd.isna(v)) else v))
     return sorted((tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False)), key=_key)
 
 
