@@ -86,6 +86,9 @@ class ForecastTable:
 
     MANIFEST = "_runs"
     UNCHECKED, EMPTY = "unchecked", "empty"
+    # Up to this many runs are read by their folder paths; more through the
+    # whole table's listing with a partition filter.
+    EXPLICIT_PATHS_MAX = 32
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -156,6 +159,10 @@ class ForecastTable:
         if runs is not None:
             if not runs:
                 return self.spark.createDataFrame([], self.stored_schema)
+            if len(runs) > self.EXPLICIT_PATHS_MAX:
+                # Many runs: one listing of the table, pruned to the runs by
+                # partition filter, instead of one listing per run folder.
+                return self.read_with_run().where(F.col(RUN_PARTITION).isin(list(runs)))
             paths = [f"{self.path}/{RUN_PARTITION}={r}" for r in runs]
             return self.spark.read.schema(self.stored_schema).option("basePath", self.path).parquet(*paths)
         if self._cached is None:
@@ -187,7 +194,14 @@ class ForecastTable:
         if not runs:
             return
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        overwrite_partitions(out.repartitionByRange(n, RUN_PARTITION, "stationid"), self.path, [RUN_PARTITION])
+        ranged = out.repartitionByRange(n, RUN_PARTITION, "stationid")
+        if self.stored_runs():
+            overwrite_partitions(ranged, self.path, [RUN_PARTITION])
+        else:
+            # A table without runs (and without run folders, or the manifest
+            # would list them): a plain append skips dynamic overwrite's
+            # staging and per-partition moves.
+            ranged.write.mode("append").partitionBy(RUN_PARTITION).parquet(self.path)
         self._cached = None
         self.record({r: self.UNCHECKED for r in runs}, runs)
 
