@@ -29,8 +29,11 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 
 def restrict_stations(forecasts: DataFrame, stations: DataFrame) -> DataFrame:
-    """Forecast rows of the selected stations (exact text match of stationid)."""
-    return join_small(forecasts, stations.select("stationid").distinct(), "stationid", "left_semi")
+    """Forecast rows of the selected stations (exact text match of stationid).
+
+    A semi join never repeats a forecast row, even if the station list does.
+    """
+    return join_small(forecasts, stations.select("stationid"), "stationid", "left_semi")
 
 
 def newest_run(forecasts: DataFrame):
