@@ -95,3 +95,33 @@ def test_month_reload_is_idempotent(spark, small_dir, scratch):
     # A month file with rows of another month: those rows are rejected.
     monthly.load_month(src.where("month in (3, 4)"), table, 2020, 4)
     assert table.read().where("month = 3").count() == 0
+
+
+def _write_kmz(landing, run, steps):
+    # Made-up archive with two time steps for one station.
+    values = "\n".join(
+        f'<dwd:Forecast dwd:elementName="{e}"><dwd:value>  1.00  2.00</dwd:value></dwd:Forecast>' for e in ELEMENTS
+    )
+    kml = KML.format(forecasts=values).replace(
+        "<dwd:TimeStep>2020-05-06T11:00:00.000Z</dwd:TimeStep><dwd:TimeStep>2020-05-06T12:00:00.000Z</dwd:TimeStep>",
+        "".join(f"<dwd:TimeStep>{s}</dwd:TimeStep>" for s in steps),
+    )
+    with zipfile.ZipFile(os.path.join(landing, f"MOSMIX_S_{run}_240.kmz"), "w") as z:
+        z.writestr(f"MOSMIX_S_{run}_240.kml", kml)
+
+
+def test_archive_stream_loads_runs_and_prunes_older(spark, scratch):
+    from windcast.streaming.forecast_stream import run_forecast_stream
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _write_kmz(landing, "2020050610", ["2020-05-06T11:00:00.000Z", "2020-05-06T12:00:00.000Z"])
+    _write_kmz(landing, "2020050611", ["2020-05-06T12:00:00.000Z", "2020-05-06T13:00:00.000Z"])
+    table = ForecastTable(spark, os.path.join(scratch, "forecasts"))
+    out = run_forecast_stream(spark, landing, None, table, os.path.join(scratch, "checkpoint"),
+                              os.path.join(scratch, "staging"), files_per_trigger=1, archives=True)
+    rows = sorted((r["time_of_prediction"].hour, r["forecast_timestamp"].hour) for r in out.collect())
+    assert rows == [(10, 11), (11, 12), (11, 13)]
+    again = run_forecast_stream(spark, landing, None, table, os.path.join(scratch, "checkpoint"),
+                                os.path.join(scratch, "staging"), files_per_trigger=1, archives=True)
+    assert again.count() == 3
