@@ -125,3 +125,17 @@ def test_archive_stream_loads_runs_and_prunes_older(spark, scratch):
     again = run_forecast_stream(spark, landing, None, table, os.path.join(scratch, "checkpoint"),
                                 os.path.join(scratch, "staging"), files_per_trigger=1, archives=True)
     assert again.count() == 3
+
+
+def test_backfill_resumes_and_never_appends_twice(spark, small_dir, scratch):
+    src = spark.read.parquet(f"{small_dir}/market_prices.parquet")
+    table = MonthTable(spark, os.path.join(scratch, "prices"), src.schema)
+    progress = monthly.MonthProgress(spark, os.path.join(scratch, "_done"))
+    # A backfill stopped after its first month, then run again in full, twice.
+    first = sorted((r[0], r[1]) for r in src.select("year", "month").distinct().collect())[0]
+    table.replace_months(monthly.strip_leading_blanks(src), [first])
+    progress.record([first])
+    monthly.backfill(src, table, progress, months_per_job=1)
+    again = monthly.backfill(src, table, progress, months_per_job=1)
+    assert again.count() == src.count()
+    assert progress.done() == {(r[0], r[1]) for r in src.select("year", "month").distinct().collect()}
