@@ -184,9 +184,8 @@ class ForecastTable:
     def write_runs(self, rows: DataFrame, runs: dict[str, dt.datetime] | None = None) -> None:
         """Append whole runs; a run already stored is replaced, so retries are idempotent.
 
-        Rows are range-partitioned on (run, station): small runs share a
-        task, a very large run is split over several, and every task writes
-        its own runs in parallel.
+        A very large run is always split over several tasks; many small runs
+        are spread over all tasks by range partitioning on (run, station).
         """
         out = rows.select(*[f.name for f in FORECASTS.fields]).withColumn(RUN_PARTITION, run_id("time_of_prediction"))
         if runs is None:
@@ -194,7 +193,14 @@ class ForecastTable:
         if not runs:
             return
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        ranged = out.repartitionByRange(n, RUN_PARTITION, "stationid")
+        if len(runs) <= n:
+            # A few runs (an hourly load): rebalance by run; adaptive execution
+            # splits a run too large for one task, and no sampling pass is needed.
+            ranged = out.hint("rebalance", RUN_PARTITION)
+        else:
+            # Many runs (a bulk load): range partitions keep every task writing
+            # its own stretch of runs in parallel.
+            ranged = out.repartitionByRange(n, RUN_PARTITION, "stationid")
         if self.stored_runs():
             overwrite_partitions(ranged, self.path, [RUN_PARTITION])
         else:
