@@ -186,11 +186,16 @@ def market_key_conflicts(spark, data_dir):
 
 
 def _export_matrix(spark, long_df, index, key, value, export_to, name) -> None:
-    """Write the times x series matrix as CSV with a header (one file)."""
+    """Write the times x series matrix as CSV with a header.
+
+    The rows are range-sorted by time, so the part files in name order form
+    one time-ordered matrix; each part carries the header line.  No single
+    task writes the whole matrix.
+    """
     from windcast.operators.reshape import pivot_wide
 
     path = export_to or f"{sess.work_dir(spark, 'exports')}/{name}"
-    export_csv(pivot_wide(long_df, index, key, value).coalesce(1), path, header=True)
+    export_csv(pivot_wide(long_df, index, key, value), path, header=True)
 
 
 # ---------------------------------------------------------------------------
@@ -443,8 +448,7 @@ def forecast_zones(spark, data_dir, now: dt.datetime = DEFAULT_FORECAST_TIME, se
     features = serving.serving_features(grid, stats)
     result = serving.forecast_zones(features, models, now).checkpoint()
     result.write.mode("append").parquet(f"{root}/predictions")
-    export_csv(result.orderBy("forecast_timestamp").coalesce(1), f"{root}/predictions_csv",
-               header=False, null_value="-")
+    export_csv(result.orderBy("forecast_timestamp"), f"{root}/predictions_csv", header=False, null_value="-")
     return result
 
 
