@@ -1,11 +1,8 @@
 """Round trips of the file sources on small files the tests write themselves."""
 
-import io
 import os
 import zipfile
 
-from pyspark.sql import functions as F
-
 from windcast.sources.archives import decode_placemarks, read_archives, station_coordinates
 from windcast.sources.files import read_capacity_file, read_market_file
 from windcast.sources.sinks import ForecastTable, MonthTable

@@ -4,7 +4,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from windcast import jobs
 from windcast.models.network import PlateauController, flatten, init_params, loss_and_grad, unflatten

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from windcast import session as sess
 from windcast.models import zones as zone_models
-from windcast.models.network import fit_networks, predict
+from windcast.models.network import fit_networks
 from windcast.plans import forecasts as fc
 from windcast.plans import ingest, market, monthly, serving, training
 from windcast.schemas import MARKET_DATASETS, WIND_SPEEDS

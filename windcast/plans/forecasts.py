@@ -17,7 +17,7 @@ from windcast.functions import angles, physics
 from windcast.functions.physics import finite, lead_hours
 from windcast.functions.timekeys import ntz
 from windcast.operators.filters import filter_lead
-from windcast.operators.joins import join_small, newest_run, of_run, restrict_stations
+from windcast.operators.joins import newest_run, of_run, restrict_stations
 
 KEYS = ["forecast_timestamp", "time_of_prediction", "stationid"]
 USED = ["pppp", "ttt", "td", "ff", "dd"]
