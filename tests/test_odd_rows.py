@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from windcast.plans import forecasts, ingest
 from windcast.schemas import ELEMENTS, FORECASTS, SELECTED_STATIONS
 
