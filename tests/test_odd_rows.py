@@ -58,3 +58,24 @@ def test_wind_speed_limits_and_quarantine(spark):
     assert set(reasons) == {"010011", None, "01002"}
     assert "longer than 5" in reasons["010011"] and "null" in reasons[None] and "decimal" in reasons["01002"]
     assert passing.schema["ff"].dataType.simpleString() == "decimal(4,2)"
+
+
+def test_capacity_as_of_skips_missing_values(spark):
+    from windcast.plans.market import capacity_as_of
+
+    d1, d2, d3 = dt.datetime(2019, 10, 1), dt.datetime(2020, 1, 1), dt.datetime(2020, 4, 1)
+    records = [
+        {"datum": d1, "cap_50hzt": 10.0, "cap_amp": 5.0, "cap_tbw": None, "cap_ten": 1.0},
+        {"datum": d2, "cap_50hzt": None, "cap_amp": 6.0, "cap_tbw": None, "cap_ten": 2.0},
+        {"datum": d3, "cap_50hzt": 20.0, "cap_amp": 4.0, "cap_tbw": None, "cap_ten": 3.0},
+    ]
+    times = spark.createDataFrame(
+        [(dt.datetime(2019, 1, 1),), (dt.datetime(2020, 2, 1),), (d3,)], "datetime timestamp_ntz"
+    )
+    got = {(r["datetime"], r["zone"]): (r["capacity"], r["capacity_share"])
+           for r in capacity_as_of(times, records).collect()}
+    assert got[(dt.datetime(2019, 1, 1), "50HzT")] == (None, None)          # before every record
+    assert got[(dt.datetime(2020, 2, 1), "50HzT")] == (10.0, 0.5)           # latest record has no value
+    assert got[(dt.datetime(2020, 2, 1), "AMP")] == (6.0, 1.0)
+    assert got[(d3, "AMP")] == (4.0, 4.0 / 6.0)                             # record at the time applies
+    assert got[(d3, "TBW")] == (None, None)                                 # zone without any value
