@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windcast.llm.contamination import contamination_digests, find_contamination
 from windcast.llm.language import fit_languages, identify_language
 from windcast.llm.near_duplicates import group_near_duplicates
 from windcast.llm.packing import pack_documents, piece_digests
+from windcast.llm.quality import judge_quality
 from windcast.llm.repeats import remove_repeats, removal_digests
 
 
@@ -40,3 +42,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     model = fit_languages(docs.where(fold(4) != 2))
     return identify_language(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and whether it passes the quality rules."""
+    return judge_quality(read(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in evaluation items."""
+    return contamination_digests(find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")))
