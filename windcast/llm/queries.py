@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windcast.llm.contamination import contamination_digests, find_contamination
 from windcast.llm.language import fit_languages, identify_language
+from windcast.llm.lines import drop_repeated_lines
 from windcast.llm.near_duplicates import group_near_duplicates
 from windcast.llm.packing import pack_documents, piece_digests
 from windcast.llm.quality import judge_quality
@@ -52,3 +53,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands in evaluation items."""
     return contamination_digests(find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without lines that repeat an earlier one."""
+    kept = drop_repeated_lines(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", F.col("n_lines").cast("long"), F.col("n_removed").cast("long"), F.sha2("text", 256).alias("kept_sha256"))
