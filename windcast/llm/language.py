@@ -13,9 +13,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windcast.llm.sampling import rows_per_label
 from windcast.llm.words import in_slices, mix, text_bytes
 
 BINS = 1 << 12
@@ -123,11 +124,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> LanguageModel
     nothing; None if no row is left.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang", "part").orderBy("rank")
-    keys = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("rank")).withColumn("part", F.spark_partition_id())
-    keys = keys.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    keys = keys.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("rank", "doc_id"))).where(F.col("n") <= per_language)
-    chosen = labelled.join(F.broadcast(keys.select("doc_id", "lang")), ["doc_id", "lang"], "left_semi").select("lang", "text")
+    chosen = rows_per_label(labelled, "lang", per_language).select("lang", "text")
     rows = chosen.mapInArrow(_frequencies, "lang string, grams binary").toArrow()
     if not rows.num_rows:
         return None

@@ -10,8 +10,11 @@ from windcast.llm.language import fit_languages, identify_language
 from windcast.llm.lines import drop_repeated_lines
 from windcast.llm.near_duplicates import group_near_duplicates
 from windcast.llm.packing import pack_documents, piece_digests
+from windcast.llm.pages import extract_main_text
 from windcast.llm.quality import judge_quality
 from windcast.llm.repeats import remove_repeats, removal_digests
+from windcast.llm.surrogates import replace_personal_data
+from windcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +62,26 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without lines that repeat an earlier one."""
     kept = drop_repeated_lines(read(spark, data_dir, "documents"))
     return kept.select("doc_id", F.col("n_lines").cast("long"), F.col("n_removed").cast("long"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Toxicity learned from four fifths of the labelled documents."""
+    labels = read(spark, data_dir, "labels").where(fold(5) != 0).select("doc_id", "toxic")
+    return fit_toxicity(read(spark, data_dir, "documents").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is abusive."""
+    scored = score_toxicity(read(spark, data_dir, "documents").select("doc_id", "text"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates for personal data and secrets."""
+    return replace_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"), key="windcast")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(read(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
