@@ -68,17 +68,24 @@ def _ask(block: int, hashes: np.ndarray, ranges: int) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3, ASKED.types)], schema=ASKED)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values stand in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _answer(asked: pa.Table) -> pa.Table:
     """For each block, those of its hashes that were entered twice or more over all blocks."""
     sets = [np.frombuffer(h, np.uint64) for h in asked.column("hashes").to_pylist()]
     every = np.sort(np.concatenate(sets))
     shared = np.unique(every[1:][every[1:] == every[:-1]])
-    found = [np.unique(s[np.isin(s, shared)]).tobytes() for s in sets]
+    found = [np.unique(s[_among(s, shared)]).tobytes() for s in sets]
     return pa.table([asked.column("block"), pa.array(found, pa.binary())], schema=ANSWERED)
 
 
 def _hashes(answers: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(answers.column("hashes").to_pylist()), np.uint64)
+    return np.sort(np.frombuffer(b"".join(answers.column("hashes").to_pylist()), np.uint64))
 
 
 def _ask_anchors(docs: pa.Table, width: int, ranges: int) -> pa.Table:
@@ -90,7 +97,7 @@ def _ask_runs(docs: pa.Table, answers: pa.Table, width: int, ranges: int) -> pa.
         return ASKED.empty_table()
     block = Block(docs)
     at, anchors = block.anchors(width)
-    near = block.covered(at[np.isin(anchors, _hashes(answers))], PERIOD - 1, 1)
+    near = block.covered(at[_among(anchors, _hashes(answers))], PERIOD - 1, 1)
     at, runs = block.runs(width)
     return _ask(docs.column("block")[0].as_py(), runs[near[at]], ranges)
 
@@ -98,7 +105,7 @@ def _ask_runs(docs: pa.Table, answers: pa.Table, width: int, ranges: int) -> pa.
 def _remove(docs: pa.Table, answers: pa.Table, width: int) -> pa.Table:
     block = Block(docs)
     at, runs = block.runs(width)
-    gone = block.covered(at[np.isin(runs, _hashes(answers))], 0, width)
+    gone = block.covered(at[_among(runs, _hashes(answers))], 0, width)
     removed, texts = [], []
     for text, a, b in zip(docs.column("text").to_pylist(), block.rows[:-1], block.rows[1:]):
         words = (text or "").encode().split()
