@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from windcast.session import materialize
 
+BROADCAST_BYTES = 32 << 20
+
 
 def _segment(size: Column, i: int, edits: int) -> tuple[Column, Column]:
     """Start, from 1, and length of segment ``i`` of a line of ``size`` characters; the last ones are longer."""
@@ -38,12 +40,22 @@ def line_keys(line: str, edits: int) -> Column:
     return F.array(*keys)
 
 
-def close_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """``(id, other)``: pairs of rows of ``lines (id, line)`` whose lines differ in at most ``edits`` characters."""
-    keys = lines.select("id", F.explode(line_keys("line", edits)).alias("k")).select("id", "k.*")
+def send_to_all(ids: DataFrame, bytes_each: int = 16) -> DataFrame:
+    """The table, to be sent to all executors if it is measured to be small."""
+    return F.broadcast(ids) if ids.count() * bytes_each <= BROADCAST_BYTES else ids
+
+
+def close_lines(keys: DataFrame, found: DataFrame, edits: int) -> DataFrame:
+    """``(id, other)``: pairs of lines that differ in at most ``edits`` characters.
+
+    ``keys (id, k)`` has the keys of each different line, ``found (id, line)`` all lines. Only lines
+    of pairs that share a key are read again for the comparison.
+    """
+    keys = keys.select("id", F.explode("k").alias("k")).select("id", "k.*")
     probes = keys.select(F.col("id").alias("other"), "key")
     pairs = materialize(keys.where("filed").select("id", "key").join(probes, "key").where("id != other").select("id", "other").distinct())
-    texts = lines.select("id", "line")
+    asked = materialize(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct())
+    texts = materialize(found.join(send_to_all(asked), "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
     both = pairs.join(texts, "id").join(texts.toDF("other", "other_line"), "other")
     return both.where(F.levenshtein("line", "other_line", edits) >= 0).select("id", "other")
 
@@ -58,22 +70,22 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, close_from: int = 20) -
     lines. Rows equal in ``doc_id`` and ``text`` count as one document and are treated alike.
     """
     docs = docs.drop("n_lines", "n_removed").withColumn("text_hash_", F.xxhash64("text"))
-    place = F.struct("doc_id", "text_hash_", "at", "line")
     found = docs.select("doc_id", "text_hash_", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     own = F.when(F.col("line").rlike(r"[^ \t-\r]"), F.xxhash64("line")).otherwise(F.xxhash64("doc_id", "text_hash_", "at"))
-    lines = found.groupBy(own.alias("id")).agg(F.min(place).alias("first"))
-    long = lines.where(F.length("first.line") >= close_from)
-    links = close_lines(long.select("id", "first.line"), edits)
-    order = lines.select("id", F.struct("first.doc_id", "first.text_hash_", "first.at").alias("place"))
-    linked = links.join(order, "id").join(order.toDF("other", "other_place"), "other")
+    found = found.withColumn("id", own)
+    lines = materialize(found.groupBy("id").agg(F.min(F.struct("doc_id", "text_hash_", "at")).alias("place")))
+    long = found.where(F.length("line") >= close_from)
+    keys = long.groupBy("id").agg(F.first(line_keys("line", edits)).alias("k"))
+    links = close_lines(keys, long.select("id", "line"), edits)
+    linked = links.join(lines, "id").join(lines.toDF("other", "other_place"), "other")
     later = linked.select(F.when(F.col("place") > F.col("other_place"), F.col("id")).otherwise(F.col("other")).alias("id")).distinct()
-    kept = lines.join(later, "id", "left_anti").select("first.*")
-    kept = kept.groupBy(F.col("doc_id").alias("of_doc_"), F.col("text_hash_").alias("of_text_")).agg(F.sort_array(F.collect_list(F.struct("at", "line"))).alias("kept_"))
+    kept = lines.join(later, "id", "left_anti").select("place.*")
+    kept = kept.groupBy(F.col("doc_id").alias("of_doc_"), F.col("text_hash_").alias("of_text_")).agg(F.sort_array(F.collect_list("at")).alias("kept_"))
     same = F.col("doc_id").eqNullSafe(F.col("of_doc_")) & (F.col("text_hash_") == F.col("of_text_"))
-    counted = docs.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n")))).withColumn("text", F.when(F.col("text").isNotNull(), ""))
-    text = F.when(F.col("text").isNotNull(), F.coalesce(F.array_join("kept_.line", "\n"), F.lit("")))
+    text = F.when(F.size("kept_") == F.size("lines_"), F.col("text")).otherwise(F.array_join(F.transform("kept_", lambda at: F.get("lines_", at)), "\n"))
     return (
-        counted.join(kept, same, "left")
-        .withColumns({"text": text, "n_removed": F.col("n_lines") - F.coalesce(F.size("kept_"), F.lit(0))})
-        .drop("of_doc_", "of_text_", "kept_", "text_hash_")
+        docs.join(kept, same, "left")
+        .withColumns({"kept_": F.coalesce("kept_", F.array().cast("array<int>")), "lines_": F.coalesce(F.split("text", "\n"), F.array().cast("array<string>"))})
+        .withColumns({"n_lines": F.size("lines_"), "n_removed": F.size("lines_") - F.size("kept_"), "text": F.when(F.col("text").isNotNull(), text)})
+        .drop("of_doc_", "of_text_", "kept_", "text_hash_", "lines_")
     )
