@@ -69,7 +69,7 @@ def relative_humidity(ttt="ttt", td="td", units: str = "stored") -> Column:
     t, d = finite(ttt), finite(td)
     if units == "physical":
         t, d = t - KELVIN, d - KELVIN
-    return F.exp(RH_C2 * d / (RH_C3 + d) - RH_C2 * t / (RH_C3 + t))
+    return F.exp(F.try_divide(RH_C2 * d, RH_C3 + d) - F.try_divide(RH_C2 * t, RH_C3 + t))
 
 
 def moist_gas_constant(pppp="pppp", ttt="ttt", td="td", units: str = "stored") -> Column:
@@ -79,12 +79,12 @@ def moist_gas_constant(pppp="pppp", ttt="ttt", td="td", units: str = "stored") -
         p = p / 100.0
     phi = relative_humidity(ttt, td, units)
     e = saturation_pressure(ttt, units)
-    return R_DRY / (1 - phi * (e / p) * (1 - R_DRY / R_VAPOUR))
+    return F.try_divide(F.lit(R_DRY), 1 - phi * F.try_divide(e, p) * (1 - R_DRY / R_VAPOUR))
 
 
 def air_density(pppp="pppp", ttt="ttt", td="td", units: str = "stored") -> Column:
     """rho = p / (T Rf)."""
-    return finite(pppp) / (finite(ttt) * moist_gas_constant(pppp, ttt, td, units))
+    return F.try_divide(finite(pppp), finite(ttt) * moist_gas_constant(pppp, ttt, td, units))
 
 
 def wind_power_density(pppp="pppp", ttt="ttt", td="td", ff="ff", units: str = "stored") -> Column:

@@ -110,7 +110,7 @@ def interpolate_vw_gaps(spark, data_dir, limit: int = 4):
 
     t = _tables(spark, data_dir)
     series = fc.weather_vw_series(t.forecast_values, t.german_stations)
-    grid, start = _quarter_grid(series, "series", "timestamp", "vw")
+    grid, start = ts.quarter_grid(series, "series", "timestamp", "vw")
     if grid is None:
         return series.limit(0)
     filled = ts.interpolate_linear(grid, "series", "vw", limit)
@@ -122,7 +122,7 @@ def interpolate_wind_direction(spark, data_dir):
 
     t = _tables(spark, data_dir)
     series = fc.weather_direction_series(t.forecast_values, t.german_stations)
-    grid, start = _quarter_grid(series, "series", "timestamp", "dd")
+    grid, start = ts.quarter_grid(series, "series", "timestamp", "dd")
     if grid is None:
         return series.limit(0)
     filled = ts.interpolate_circular(grid, "series", "dd")
@@ -135,21 +135,6 @@ def drop_sparse_series(spark, data_dir, min_values: int = 3000):
     return counts.where(F.col("n_values") >= min_values)
 
 
-def _quarter_grid(series: DataFrame, key: str, time_col: str, value: str):
-    """Every quarter hour from the earliest to the latest time, for every series."""
-    from windcast.functions.timekeys import ntz
-    from windcast.operators import timeseries as ts
-
-    series = sess.materialize(series)
-    b = series.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
-    if b["lo"] is None:
-        return None, None
-    start = ntz(b["lo"])
-    n = int((b["hi"] - b["lo"]).total_seconds() // 900) + 1
-    values = series.select(key, ts.regular_positions(time_col, start, 900).alias(ts.POS), value)
-    return ts.dense_grid(values, series.select(key), key, n, [value]), start
-
-
 # ---------------------------------------------------------------------------
 # Market series
 
@@ -186,16 +171,16 @@ def market_key_conflicts(spark, data_dir):
 
 
 def _export_matrix(spark, long_df, index, key, value, export_to, name) -> None:
-    """Write the times x series matrix as CSV with a header.
+    """Write the times x series matrix as CSV.
 
-    The rows are range-sorted by time, so the part files in name order form
-    one time-ordered matrix; each part carries the header line.  No single
-    task writes the whole matrix.
+    The lines are range-sorted by time, so the part files in name order form
+    one time-ordered matrix that starts with the header line.  No single task
+    writes the whole matrix.
     """
-    from windcast.operators.reshape import pivot_wide
+    from windcast.operators.reshape import matrix_lines
 
     path = export_to or f"{sess.work_dir(spark, 'exports')}/{name}"
-    export_csv(pivot_wide(long_df, index, key, value), path, header=True)
+    matrix_lines(long_df, index, key, value).write.mode("overwrite").text(path)
 
 
 # ---------------------------------------------------------------------------

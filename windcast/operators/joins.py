@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windcast.functions.timekeys import ntz
+
 # Dimension-style sides at or below this many rows are broadcast; larger ones
 # take a shuffle join (with adaptive skew handling).
 BROADCAST_MAX_ROWS = 200_000
@@ -45,7 +47,7 @@ def of_run(forecasts: DataFrame, run) -> DataFrame:
     """Rows of one run; a literal comparison prunes run partitions and row groups."""
     if run is None:
         return forecasts.limit(0)
-    return forecasts.where(F.col("time_of_prediction") == F.lit(run))
+    return forecasts.where(F.col("time_of_prediction") == ntz(run))
 
 
 def pending_runs(candidates: DataFrame, loaded: DataFrame, on: str = "time_of_prediction") -> DataFrame:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Spark's pivot refuses more distinct values than this by default.
-MAX_PIVOT_COLUMNS = 10_000
-
 
 def unique_rows(df: DataFrame, key: list[str], value: str, what: str = "value") -> DataFrame:
     """One row per key; exact repeats count once, differing values fail the job.
@@ -34,14 +31,24 @@ def unique_rows(df: DataFrame, key: list[str], value: str, what: str = "value")
     )
 
 
-def pivot_wide(df: DataFrame, index: str, key: str, value: str, agg: str = "first") -> DataFrame:
-    """Long to wide with one column per key value, keys sorted.
+def _csv_field(text: Column) -> Column:
+    """The text, quoted where it holds a separator, a quote or a line break."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\\r\\n]'), quoted).otherwise(text)
+
+
+def matrix_lines(df: DataFrame, index: str, key: str, value: str) -> DataFrame:
+    """Long rows as CSV lines ``(line)`` in order of ``index``, one field per sorted key, after a header.
 
-    The key set (series or areas) is a dimension: it is collected to name the
-    columns, and refused above the pivot limit.
+    A line is put together from the values that its index has; the distance to the previous key
+    gives the number of separators, so no column is made per key and their number is not limited.
     """
-    keys = [r[0] for r in df.select(key).distinct().orderBy(key).limit(MAX_PIVOT_COLUMNS + 1).collect()]
-    if len(keys) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} columns to pivot")
-    fn = {"first": lambda c: F.first(c, ignorenulls=True), "mean": F.avg}[agg]
-    return df.groupBy(index).pivot(key, keys).agg(fn(value)).orderBy(index)
+    keys = df.agg(F.sort_array(F.collect_set(key)).alias("keys"))
+    places = keys.select(F.posexplode("keys").alias("place", key))
+    header = keys.select(F.lit(None).cast(df.schema[index].dataType).alias("at"), F.array_join(F.concat(F.array(F.lit(index)), F.transform("keys", _csv_field)), ",").alias("line"))
+    fields = df.join(places, key).groupBy(F.col(index).alias("at")).agg(F.sort_array(F.collect_list(F.struct("place", F.col(value).cast("string").alias("text")))).alias("fields"))
+    # The nth gap lies between the nth value and the one before it; the first value follows the index.
+    before = F.concat(F.array(F.lit(-1)), F.col("fields.place"))
+    written = F.zip_with("fields", F.slice(before, 1, F.size("fields")), lambda f, last: F.concat(F.repeat(F.lit(","), f["place"] - last), F.coalesce(f["text"], F.lit(""))))
+    lines = fields.crossJoin(keys.select(F.size("keys").alias("n"))).select("at", F.concat(F.col("at").cast("string"), F.array_join(written, ""), F.repeat(F.lit(","), F.col("n") - 1 - F.element_at("fields", -1)["place"])).alias("line"))
+    return header.union(lines).orderBy(F.asc_nulls_first("at")).select("line")

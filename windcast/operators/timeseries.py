@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windcast.functions.angles import angle_step
-from windcast.functions.timekeys import epoch_seconds, from_epoch_seconds
+from windcast.functions.timekeys import epoch_seconds, from_epoch_seconds, ntz
+from windcast.session import materialize
 
 CHUNK_ROWS = 4096
 POS, CHUNK = "_pos", "_chunk"
@@ -229,3 +230,15 @@ def first_per_bucket(df: DataFrame, key, time_col: str, value: str, minutes: int
     key = _keys(key)
     earliest = F.min(F.when(F.col(value).isNotNull(), F.struct(F.col(time_col).alias("t"), F.col(value).alias("v"))))
     return df.groupBy(*key, bucket_start(time_col, minutes).alias("bucket")).agg(earliest["v"].alias(value))
+
+
+def quarter_grid(series: DataFrame, key: str, time_col: str, value: str):
+    """Every quarter hour from the earliest to the latest time, for every series."""
+    series = materialize(series)
+    b = series.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+    if b["lo"] is None:
+        return None, None
+    start = ntz(b["lo"])
+    n = int((b["hi"] - b["lo"]).total_seconds() // 900) + 1
+    values = series.select(key, regular_positions(time_col, start, 900).alias(POS), value)
+    return dense_grid(values, series.select(key), key, n, [value]), start

@@ -53,11 +53,8 @@ def day_ahead_forecast_error(generation: DataFrame, wind_solar: DataFrame) -> Da
 def latest_capacity_records(capacity: DataFrame, n: int = CAPACITY_RECORDS) -> list[dict]:
     """The ``n`` capacity rows with the greatest datum, as plain records.
 
-    Capacity is a small dimension table (one row per quarter); it is checked
-    to be small before being collected.
+    The limit bounds what is collected, however long the table is.
     """
-    if not is_small(capacity, 100_000):
-        raise ValueError("capacity table is not a small dimension table")
     rows = capacity.orderBy(F.col("datum").desc()).limit(n).collect()
     return [r.asDict() for r in sorted(rows, key=lambda r: r["datum"])]
 

@@ -75,11 +75,13 @@ def training_matrix(generation: DataFrame, capacity: DataFrame, forecasts: DataF
         .unionByName(weather.select(F.col("series").alias("column"), "timestamp",
                                     F.col("vw").alias("value"), F.lit(STATION).alias("kind")))
     )
-    values = join_small(values, positions, "timestamp", max_rows=5_000_000).drop("timestamp")
+    values = join_small(values, positions, "timestamp", "left", max_rows=5_000_000).drop("timestamp")
     # The aligned inputs feed the grid, the column count and the threshold:
     # cut the lineage once so none of them recomputes the sources.
     values = values.checkpoint()
+    # A series without a value at these times keeps its column, without values.
     columns = values.select("column", "kind").distinct()
+    values = values.where(F.col(ts.POS).isNotNull())
     grid = ts.dense_grid(values, columns, ["column", "kind"], n, ["value"])
     anchored = ts.with_anchors(grid, ["column", "kind"], "value")
 
@@ -97,7 +99,7 @@ def training_matrix(generation: DataFrame, capacity: DataFrame, forecasts: DataF
 
     dd_stations = 0
     if with_direction:
-        direction = _direction_columns(forecasts, stations, positions, n, matrix).checkpoint()
+        direction = _direction_columns(forecasts, stations, positions, matrix).checkpoint()
         dd_stations = direction.select("column").distinct().count() // 2
         matrix = matrix.unionByName(direction)
 
@@ -114,14 +116,18 @@ def training_matrix(generation: DataFrame, capacity: DataFrame, forecasts: DataF
     return out.select("timestamp", "column", round_half_even("value", 2).alias("value"))
 
 
-def _direction_columns(forecasts, stations, positions, n, matrix) -> DataFrame:
-    """Per station, direction interpolated along the shorter arc, as sin and cos weighted by vw."""
+def _direction_columns(forecasts, stations, positions, matrix) -> DataFrame:
+    """Per station, direction interpolated along the shorter arc, as sin and cos weighted by vw.
+
+    Interpolation runs on every quarter hour; the matrix then takes the values of its own times.
+    """
     dd = weather_direction_series(forecasts, stations)
-    dd = join_small(dd, positions, "timestamp", max_rows=5_000_000).select(
-        F.regexp_replace("series", "_dd$", "").alias("station"), ts.POS, F.col("dd").alias("value")
-    )
-    grid = ts.dense_grid(dd, dd.select("station"), "station", n, ["value"])
-    circ = ts.interpolate_circular(grid, "station", "value")
+    dd = dd.select(F.regexp_replace("series", "_dd$", "").alias("station"), "timestamp", F.col("dd").alias("value"))
+    grid, start = ts.quarter_grid(dd, "station", "timestamp", "value")
+    if grid is None:
+        return matrix.limit(0)
+    circ = ts.interpolate_circular(grid, "station", "value").withColumn("timestamp", ts.regular_time(ts.POS, start, 900)).drop(ts.POS)
+    circ = join_small(circ, positions, "timestamp", max_rows=5_000_000)
     vw = matrix.where(F.col("column").endswith("_vw")).select(
         F.regexp_replace("column", "_vw$", "").alias("station"), ts.POS, F.col("value").alias("vw")
     )
