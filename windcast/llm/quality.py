@@ -49,33 +49,28 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def _count(pattern: str) -> Column:
-    """Characters of the text that a negated character class leaves."""
-    return F.length(F.regexp_replace("text", pattern, ""))
-
-
-#: What fails a document of enough words; each rule is true for a document to reject.
+#: What fails a document of enough words, as SQL; each rule is true for a document to reject.
 RULES = {
-    "symbols": F.col("n_symbols") > 0.1 * F.col("n_words"),
-    "word_length": (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 15 * F.col("n_words")),
-    "repeated_lines": F.col("n_dup_lines") > 0.3 * F.size(F.split("text", "\n")),
-    "capitals": _count(r"[^\p{Lu}]++") > 0.4 * F.col("word_chars"),
-    "letters": _count(r"[^\p{L}]++") < 0.6 * F.col("word_chars"),
-    "exclamations": _count(r"[^!]++") > 0.2 * F.col("n_words"),
+    "symbols": "n_symbols > 0.1 * n_words",
+    "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
+    "repeated_lines": r"n_dup_lines > 0.3 * size(split(text, '\n'))",
+    "capitals": r"length(regexp_replace(text, '[^\\p{Lu}]++', '')) > 0.4 * word_chars",
+    "letters": r"length(regexp_replace(text, '[^\\p{L}]++', '')) < 0.6 * word_chars",
+    "exclamations": "length(regexp_replace(text, '[^!]++', '')) > 0.2 * n_words",
 }
 
 
-def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+def order_rules(sample: DataFrame, rules: dict[str, str]) -> list[str]:
     """Rule names by rejections per second on a sample of documents with statistics."""
     worth = {}
     for name, rule in rules.items():
         began = time.monotonic()
-        rejected = sample.agg(F.count_if(rule)).first()[0]
+        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
         worth[name] = rejected / (time.monotonic() - began)
     return sorted(worth, key=worth.get, reverse=True)
 
 
-def judge_quality(docs: DataFrame, rules: dict[str, Column] = RULES, sample_rows: int = 2000) -> DataFrame:
+def judge_quality(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = 2000) -> DataFrame:
     """Statistics of each row of ``docs`` with ``base_failed`` and ``kept``.
 
     ``base_failed`` holds for fewer than 50 words or when over half the words repeat; it rejects a
@@ -88,5 +83,5 @@ def judge_quality(docs: DataFrame, rules: dict[str, Column] = RULES, sample_rows
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     cascade = F.when(F.col("base_failed"), False)
     for name in order:
-        cascade = cascade.when(rules[name], False)
+        cascade = cascade.when(F.expr(rules[name]), False)
     return text_statistics(docs).withColumn("base_failed", base).withColumn("kept", cascade.otherwise(True)).drop("text")
