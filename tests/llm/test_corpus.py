@@ -112,6 +112,16 @@ def test_near_duplicates(docs):
     assert group_near_duplicates(empty(docs)).count() == 0
 
 
+def test_near_duplicates_among_look_alikes(spark):
+    """Pairs at 0.97 are found although all texts share 0.7 with each other, and so share buckets."""
+    rows = []
+    for family in range(12):
+        words = [f"w{i}" for i in range(330)] + [f"f{family}x{i}" for i in range(66)]
+        rows += [(2 * family, " ".join(words)), (2 * family + 1, " ".join(["other", *words[1:]]))]
+    groups = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["group_id"] for r in groups.collect()} == {i: i - i % 2 for i in range(24)}
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 

@@ -8,7 +8,8 @@ costs about as much as reading the text. Two documents agree in a coordinate wit
 equal to their weighted Jaccard similarity.
 
 Coordinates are joined in bands. Members of a band bucket are compared with its first and last
-document by exact similarity, never all with all, and linked documents form groups.
+document by exact similarity, never all with all, and linked documents form groups. Buckets order
+their members in different ways, so documents that share buckets meet through different ends.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from windcast.session import materialize
 
 SHINGLE = 5
 BANDS, ROWS = 24, 4  # two documents at similarity 0.8 share no band once in 300,000 pairs
+ORDERS = 4  # ways in which buckets order their members
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +127,8 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     signed = materialize(docs.mapInArrow(_sign, "doc_id long, content long, bands array<long>"))
     texts = signed.where(F.size("bands") > 0).groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     banded = texts.select("content", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first < last")
+    order = F.xxhash64("content", F.pmod("band", F.lit(ORDERS)))
+    ends = banded.groupBy("band").agg(F.min_by("content", order).alias("first"), F.max_by("content", order).alias("last")).where("first != last")
     pairs = materialize(
         banded.join(ends, "band")
         .select("content", F.explode(F.array("first", "last")).alias("end"))
