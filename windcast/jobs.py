@@ -18,7 +18,7 @@ from windcast import session as sess
 from windcast.models import zones as zone_models
 from windcast.models.network import fit_networks
 from windcast.plans import forecasts as fc
-from windcast.plans import ingest, market, monthly, serving, training
+from windcast.plans import analysis, ingest, landing, market, monthly, serving, training
 from windcast.schemas import MARKET_DATASETS, WIND_SPEEDS
 from windcast.sources.archives import decode_archives
 from windcast.sources.sinks import ForecastTable, MonthTable, export_csv
@@ -70,6 +70,10 @@ def weather_direction_series(spark, data_dir, export_to: str | None = None):
     return series
 
 
+def forecast_error_by_lead(spark, data_dir):
+    return analysis.forecast_error_by_lead(_tables(spark, data_dir).forecast_values)
+
+
 def latest_run_forecasts(spark, data_dir):
     t = _tables(spark, data_dir)
     return fc.latest_run_forecasts(t.forecast_values, t.german_stations)
@@ -170,6 +174,20 @@ def market_key_conflicts(spark, data_dir):
     return market.market_key_conflicts(_tables(spark, data_dir).market_generation)
 
 
+def market_interval_gaps(spark, data_dir):
+    return analysis.market_interval_gaps(_tables(spark, data_dir).market_generation)
+
+
+def wind_market_value(spark, data_dir):
+    t = _tables(spark, data_dir)
+    return analysis.wind_market_value(t.market_generation, t.market_prices)
+
+
+def station_zone_correlation(spark, data_dir):
+    t = _tables(spark, data_dir)
+    return analysis.station_zone_correlation(t.forecast_values, t.german_stations, t.market_generation)
+
+
 def _export_matrix(spark, long_df, index, key, value, export_to, name) -> None:
     """Write the times x series matrix as CSV.
 
@@ -200,6 +218,14 @@ def decode_forecast_archives(spark, data_dir):
     return decode_archives(t.landing_placemarks, t.landing_steps)
 
 
+def load_archive_files(spark, data_dir, tables_path: str | None = None):
+    """Load new archives; ``tables_path`` names lasting tables, whose runs are not loaded again."""
+    t = _tables(spark, data_dir)
+    root = tables_path or sess.work_dir(spark, "load_archive_files")
+    loaded = t.forecast_values.select("time_of_prediction")
+    return landing.load_archive_files(t.archive_files, loaded, ForecastTable(spark, f"{root}/forecasts"), f"{root}/stations")
+
+
 def station_snapshot(spark, data_dir):
     t = _tables(spark, data_dir)
     root = sess.work_dir(spark, "station_snapshot")
@@ -292,6 +318,14 @@ def ingest_prices_month(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
     return _month_job(spark, data_dir, "market_prices", "prices", run_date)
 
 
+def load_market_files(spark, data_dir, tables_path: str | None = None):
+    """Load all delivered market files; ``tables_path`` names lasting tables, whose other months stay."""
+    t = _tables(spark, data_dir)
+    root = tables_path or sess.work_dir(spark, "load_market_files")
+    tables = {name: MonthTable(spark, f"{root}/{name}", meta["schema"]) for name, meta in MARKET_DATASETS.items()}
+    return landing.load_market_files(t.market_files, tables)
+
+
 def _backfill_job(spark, data_dir, table_name, dataset):
     t = _tables(spark, data_dir)
     root = sess.work_dir(spark, f"backfill_{dataset}")

@@ -121,6 +121,17 @@ CAPACITY = T.StructType(
     ]
 )
 
+# Delivered files as rows: where each lay, when it came and what it holds.
+FILES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("received_at", _NTZ),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 # Stored table name -> schema.
 TABLES = {
     "forecast_values": FORECASTS,
@@ -132,6 +143,8 @@ TABLES = {
     "market_wind_solar": GENERATION_FORECAST,
     "market_prices": PRICES,
     "installed_capacity": CAPACITY,
+    "archive_files": FILES,
+    "market_files": FILES,
 }
 
 # Market datasets: schema, value columns and the key a revision replaces.
