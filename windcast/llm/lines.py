@@ -45,13 +45,16 @@ def send_to_all(ids: DataFrame, bytes_each: int = 16) -> DataFrame:
     return F.broadcast(ids) if ids.count() * bytes_each <= BROADCAST_BYTES else ids
 
 
-def close_lines(keys: DataFrame, found: DataFrame, edits: int) -> DataFrame:
-    """``(id, other)``: pairs of lines that differ in at most ``edits`` characters.
+def close_lines(found: DataFrame, edits: int) -> DataFrame:
+    """``(id, other)``: pairs of different lines that differ in at most ``edits`` characters.
 
-    ``keys (id, k)`` has the keys of each different line, ``found (id, line)`` all lines. Only lines
-    of pairs that share a key are read again for the comparison.
+    ``found (id, line)`` has all lines, repeated ones too. A first pass over the keys finds those
+    that different lines share, mostly few; only lines with such keys are paired and read again.
     """
-    keys = keys.select("id", F.explode("k").alias("k")).select("id", "k.*")
+    keys = found.select("id", F.explode(line_keys("line", edits)).alias("k")).select("id", "k.*")
+    users = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("filed").alias("filed"))
+    shared = materialize(users.where("least < most and filed").select("key"))
+    keys = materialize(keys.join(send_to_all(shared), "key", "left_semi").distinct())
     probes = keys.select(F.col("id").alias("other"), "key")
     pairs = materialize(keys.where("filed").select("id", "key").join(probes, "key").where("id != other").select("id", "other").distinct())
     asked = materialize(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct())
@@ -75,8 +78,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, close_from: int = 20) -
     found = found.withColumn("id", own)
     lines = materialize(found.groupBy("id").agg(F.min(F.struct("doc_id", "text_hash_", "at")).alias("place")))
     long = found.where(F.length("line") >= close_from)
-    keys = long.groupBy("id").agg(F.first(line_keys("line", edits)).alias("k"))
-    links = close_lines(keys, long.select("id", "line"), edits)
+    links = close_lines(long.select("id", "line"), edits)
     linked = links.join(lines, "id").join(lines.toDF("other", "other_place"), "other")
     later = linked.select(F.when(F.col("place") > F.col("other_place"), F.col("id")).otherwise(F.col("other")).alias("id")).distinct()
     kept = lines.join(later, "id", "left_anti").select("place.*")
