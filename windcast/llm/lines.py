@@ -23,7 +23,7 @@ def _segment(size: Column, i: int, edits: int) -> tuple[Column, Column]:
     return 1 + i * each + F.greatest(F.lit(0), i - short), each + (i >= short).cast("int")
 
 
-def line_keys(line: str, edits: int) -> Column:
+def line_keys(line: str, n_chars: str, edits: int) -> Column:
     """``(key, filed)`` for all substrings that can be a segment of a line as long or up to ``edits`` shorter.
 
     ``filed`` marks the line's own segments. Edits before a segment and after it together make up
@@ -31,7 +31,7 @@ def line_keys(line: str, edits: int) -> Column:
     """
     keys = []
     for less in range(edits + 1):
-        size = F.length(line) - less
+        size = F.col(n_chars) - less
         for i in range(edits + 1):
             start, length = _segment(size, i, edits)
             for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
@@ -50,9 +50,12 @@ def close_lines(found: DataFrame, edits: int) -> DataFrame:
 
     ``found (id, line)`` has all lines, repeated ones too. A first pass over the keys finds those
     that different lines share, mostly few; only lines with such keys are paired and read again.
+    That pass tells lines apart by 32 bits, which misses one shared key in four billion.
     """
-    keys = found.select("id", F.explode(line_keys("line", edits)).alias("k")).select("id", "k.*")
-    users = keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.max("filed").alias("filed"))
+    sized = found.select("id", "line", F.length("line").alias("n_chars"))
+    keys = sized.select("id", F.explode(line_keys("line", "n_chars", edits)).alias("k")).select("id", "k.*")
+    user = F.col("id").bitwiseAND(0xFFFFFFFF)
+    users = keys.groupBy("key").agg(F.min(user).alias("least"), F.max(user).alias("most"), F.max("filed").alias("filed"))
     shared = materialize(users.where("least < most and filed").select("key"))
     keys = materialize(keys.join(send_to_all(shared), "key", "left_semi").distinct())
     probes = keys.select(F.col("id").alias("other"), "key")
