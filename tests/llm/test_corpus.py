@@ -14,7 +14,7 @@ import pytest
 
 from windcast.llm.contamination import drop_contaminated, find_contamination
 from windcast.llm.language import fit_languages, identify_language
-from windcast.llm.lines import drop_repeated_lines
+from windcast.llm.lines import close_lines, drop_repeated_lines
 from windcast.llm.near_duplicates import group_near_duplicates, keep_one_of_each
 from windcast.llm.packing import choose_cuts, pack_documents
 from windcast.llm.pages import extract_main_text, repeated_runs
@@ -104,6 +104,31 @@ def test_repeated_lines(spark):
     assert df.count() == 7 and drop_repeated_lines(df.limit(0)).count() == 0
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_close_lines_equal_brute_force(spark):
+    """Lines made from few templates by up to three edits anywhere, some with characters beyond 16 bits."""
+    draw = random.Random(11)
+    lines = set()
+    for _ in range(220):
+        line = list(("the cat sat on a mat 😀 ok", "aaaaaaaabbbbbbbbaaaaaaaa", "größer als 12 Äpfel 中文字")[draw.randrange(3)])
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(line))
+            line[at : at + draw.randrange(2)] = draw.choice(["", "a", "b", "😀", "é"])
+        lines.add("".join(line))
+    lines = sorted(lines)
+    expected = {(i, j) for i in range(len(lines)) for j in range(i) if edit_distance(lines[i], lines[j]) <= 2}
+    found = close_lines(spark.createDataFrame(list(enumerate(lines)) * 2, "id long, line string"), 2).collect()
+    assert {(max(r), min(r)) for r in found} == expected and len(found) == len(expected)
+
+
 def test_near_duplicates(docs):
     groups = group_near_duplicates(docs)
     assert {i: r["group_id"] for i, r in by_id(groups).items()} == {i: (0 if i < 3 else i) for i in range(13)}

@@ -45,12 +45,19 @@ def send_to_all(ids: DataFrame, bytes_each: int = 16) -> DataFrame:
     return F.broadcast(ids) if ids.count() * bytes_each <= BROADCAST_BYTES else ids
 
 
+def odd_letters(line: str) -> Column:
+    """One bit for each class of characters, set if the line has an odd number of them; an edit changes two at most."""
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c))))
+
+
 def close_lines(found: DataFrame, edits: int) -> DataFrame:
     """``(id, other)``: pairs of different lines that differ in at most ``edits`` characters.
 
     ``found (id, line)`` has all lines, repeated ones too. A first pass over the keys finds those
-    that different lines share, mostly few; only lines with such keys are paired and read again.
-    That pass tells lines apart by 32 bits, which misses one shared key in four billion.
+    that different lines share, mostly few; only lines with such keys are read again and paired.
+    That pass tells lines apart by 32 bits, which misses one shared key in four billion. Lines made
+    from one template share keys whatever word was filled in; their letters tell most of them apart
+    before they become pairs.
     """
     sized = found.select("id", "line", F.length("line").alias("n_chars"))
     keys = sized.select("id", F.explode(line_keys("line", "n_chars", edits)).alias("k")).select("id", "k.*")
@@ -58,10 +65,17 @@ def close_lines(found: DataFrame, edits: int) -> DataFrame:
     users = keys.groupBy("key").agg(F.min(user).alias("least"), F.max(user).alias("most"), F.max("filed").alias("filed"))
     shared = materialize(users.where("least < most and filed").select("key"))
     keys = materialize(keys.join(send_to_all(shared), "key", "left_semi").distinct())
-    probes = keys.select(F.col("id").alias("other"), "key")
-    pairs = materialize(keys.where("filed").select("id", "key").join(probes, "key").where("id != other").select("id", "other").distinct())
-    asked = materialize(pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct())
-    texts = materialize(found.join(send_to_all(asked), "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")))
+    asked = materialize(keys.select("id").distinct())
+    texts = found.join(send_to_all(asked), "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
+    texts = materialize(texts.withColumns({"n_chars": F.length("line"), "letters": odd_letters("line")}))
+    keys = keys.join(texts.drop("line"), "id")
+    probes = keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n_chars", "letters")))
+    once = (F.col("n_chars") < F.col("other_n_chars")) | (F.col("id") < F.col("other_id"))
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits
+    filed = keys.where("filed").drop("filed").withColumnRenamed("key", "filed_key")
+    pairs = filed.join(probes, (F.col("filed_key") == F.col("key")) & (F.col("id") != F.col("other_id")) & once & alike)
+    pairs = materialize(pairs.select("id", F.col("other_id").alias("other")).distinct())
+    texts = texts.select("id", "line")
     both = pairs.join(texts, "id").join(texts.toDF("other", "other_line"), "other")
     return both.where(F.levenshtein("line", "other_line", edits) >= 0).select("id", "other")
 
