@@ -16,28 +16,26 @@ from windcast.session import materialize
 BROADCAST_BYTES = 32 << 20
 
 
-def _segment(size: Column, i: int, edits: int) -> tuple[Column, Column]:
-    """Start, from 1, and length of segment ``i`` of a line of ``size`` characters; the last ones are longer."""
-    each = F.floor(size / (edits + 1)).cast("int")
-    short = edits + 1 - (size - each * (edits + 1))
-    return 1 + i * each + F.greatest(F.lit(0), i - short), each + (i >= short).cast("int")
-
+def line_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """``(id, key, filed)`` for all substrings of each ``line`` that can be a segment of a line as long or up to ``edits`` shorter.
 
-def line_keys(line: str, n_chars: str, edits: int) -> Column:
-    """``(key, filed)`` for all substrings that can be a segment of a line as long or up to ``edits`` shorter.
-
-    ``filed`` marks the line's own segments. Edits before a segment and after it together make up
-    the allowed ones, which bounds how far it can have moved.
+    ``filed`` marks the line's own segments. A line of ``size`` characters has ``edits + 1`` of them,
+    the last ones longer by one if they can't be equal. Edits before a segment and after it together
+    make up the allowed ones, which bounds how far it can have moved.
     """
-    keys = []
-    for less in range(edits + 1):
-        size = F.col(n_chars) - less
-        for i in range(edits + 1):
-            start, length = _segment(size, i, edits)
-            for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                key = F.xxhash64(F.substr(F.col(line), start + shift, length), size, F.lit(i))
-                keys.append(F.struct(key.alias("key"), F.lit(less == shift == 0).alias("filed")))
-    return F.array(*keys)
+    places = [
+        F.struct(F.lit(less).alias("less"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
+        for less in range(edits + 1)
+        for i in range(edits + 1)
+        for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1)
+    ]
+    placed = lines.select("id", "line", F.length("line").alias("n_chars"), F.explode(F.array(*places)).alias("p")).select("id", "line", "n_chars", "p.*")
+    size = F.col("n_chars") - F.col("less")
+    each = F.floor(size / (edits + 1)).cast("int")
+    short = edits + 1 - size % (edits + 1)
+    start = 1 + F.col("i") * each + F.greatest(F.lit(0), F.col("i") - short) + F.col("shift")
+    key = F.xxhash64(F.substr("line", start, each + (F.col("i") >= short).cast("int")), size, "i")
+    return placed.select("id", key.alias("key"), ((F.col("less") == 0) & (F.col("shift") == 0)).alias("filed"))
 
 
 def send_to_all(ids: DataFrame, bytes_each: int = 16) -> DataFrame:
@@ -59,8 +57,7 @@ def close_lines(found: DataFrame, edits: int) -> DataFrame:
     from one template share keys whatever word was filled in; their letters tell most of them apart
     before they become pairs.
     """
-    sized = found.select("id", "line", F.length("line").alias("n_chars"))
-    keys = sized.select("id", F.explode(line_keys("line", "n_chars", edits)).alias("k")).select("id", "k.*")
+    keys = line_keys(found, edits)
     user = F.col("id").bitwiseAND(0xFFFFFFFF)
     users = keys.groupBy("key").agg(F.min(user).alias("least"), F.max(user).alias("most"), F.max("filed").alias("filed"))
     shared = materialize(users.where("least < most and filed").select("key"))
