@@ -10,12 +10,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from windcast.llm.contamination import drop_contaminated, find_contamination
 from windcast.llm.language import fit_languages, identify_language
 from windcast.llm.lines import close_lines, drop_repeated_lines
-from windcast.llm.near_duplicates import group_near_duplicates, keep_one_of_each
+from windcast.llm.near_duplicates import close_texts, group_near_duplicates, keep_one_of_each, similarity
 from windcast.llm.packing import choose_cuts, pack_documents
 from windcast.llm.pages import extract_main_text, repeated_runs
 from windcast.llm.quality import judge_quality
@@ -147,6 +148,53 @@ def test_near_duplicates_among_look_alikes(spark):
     assert {r["doc_id"]: r["group_id"] for r in groups.collect()} == {i: i - i % 2 for i in range(24)}
 
 
+def changed(text, places, mark):
+    words = text.split()
+    for at in places:
+        words[at] = f"{mark}x{at}"
+    return " ".join(words)
+
+
+def test_near_duplicates_through_their_original(spark):
+    """1,000 copies at about 0.82 to one original, and at about 0.69 to each other."""
+    draw, original = random.Random(8), prose(6, 600, 10**6)
+    rows = [(0, original)] + [(i, changed(original, draw.sample(range(600), 12), i)) for i in range(1, 1001)]
+    groups = {r["doc_id"]: r["group_id"] for r in group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(groups) == 1001 and set(groups.values()) == {0}
+
+
+def test_near_duplicates_among_many_look_alikes(spark, monkeypatch):
+    """Each text has one partner at 0.97 and 399 others at 0.7 in its buckets, which span several blocks."""
+    monkeypatch.setattr("windcast.llm.near_duplicates.BLOCK_BYTES", 1 << 18)
+    common = [f"w{i}" for i in range(330)]
+    rows = []
+    for family in range(200):
+        words = common + [f"f{family}x{i}" for i in range(66)]
+        rows += [(2 * family, " ".join(words)), (2 * family + 1, " ".join(["other", *words[1:]]))]
+    groups = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["group_id"] for r in groups.collect()} == {i: i - i % 2 for i in range(400)}
+
+
+def test_close_texts_equal_brute_force():
+    draw, original = random.Random(9), prose(7, 120, 60)
+    texts = [changed(original, draw.sample(range(120), draw.randrange(8)), i) for i in range(90)] + ["", "one", "one"]
+    groups = lambda links: {i: min(g) for g in merged(links, len(texts)) for i in g}
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
+    near = similarity(pa.array([texts[i] for i, _ in pairs]), pa.array([texts[j] for _, j in pairs])) >= 0.8
+    found = close_texts(pa.array(texts), 0.8)
+    assert groups(found) == groups([p for p, n in zip(pairs, near) if n]) and {(max(p), min(p)) for p in found} <= {p for p, n in zip(pairs, near) if n}
+
+
+def merged(links, n):
+    groups = {i: {i} for i in range(n)}
+    for i, j in links:
+        if groups[i] is not groups[j]:
+            groups[i] |= groups[j]
+            for k in groups[j]:
+                groups[k] = groups[i]
+    return groups.values()
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 

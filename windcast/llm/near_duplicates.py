@@ -7,9 +7,10 @@ signature. Documents with few words throw many darts per shingle, long ones few,
 costs about as much as reading the text. Two documents agree in a coordinate with a probability
 equal to their weighted Jaccard similarity.
 
-Coordinates are joined in bands. Members of a band bucket are compared with its first and last
-document by exact similarity, never all with all, and linked documents form groups. Buckets order
-their members in different ways, so documents that share buckets meet through different ends.
+Coordinates are joined in bands, and texts that share a band bucket are compared by exact similarity.
+Members are first compared with the one that meets most others over all its buckets, which is the
+common original where there is one. Buckets whose members are then still in several groups are
+compared all with all, block against block, so no pair that shares a bucket is left out.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from windcast.session import materialize
 
 SHINGLE = 5
 BANDS, ROWS = 24, 4  # two documents at similarity 0.8 share no band once in 300,000 pairs
-ORDERS = 4  # ways in which buckets order their members
+BLOCK_BYTES = 4 << 20  # text on each side of a comparison of blocks
+LEAST_BYTES = 4096  # what a short text counts at least, as it has a row in the table of similarities too
+FREQUENT = 32  # texts that have a shingle from which it is counted by matrix products
 
 
 def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +99,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             empty = ~np.isin(np.arange(part.num_rows), row)
             bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1).view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
             bands = pa.array([[] if e else b for b, e in zip(bands.to_pylist(), empty)], pa.list_(pa.int64())) if empty.any() else bands
-            yield pa.record_batch([part.column("doc_id"), part.column("content"), bands], ["doc_id", "content", "bands"])
+            sizes = pa.array(np.diff(text_bytes(part.column("text"))[1]))
+            yield pa.record_batch([part.column("doc_id"), part.column("content"), sizes, bands], ["doc_id", "content", "size", "bands"])
 
 
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -115,6 +119,61 @@ def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
             yield part.select(["high", "low"]).filter(pa.array(keep))
 
 
+def close_texts(texts: pa.Array, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar texts that connect all texts which similar pairs connect, one fewer than texts at most."""
+    n = len(texts)
+    row, cells = _counted(*shingles(texts))
+    weight = np.bincount(row, minlength=n).astype(np.float32)
+    order = np.lexsort((row, cells))
+    row, cells = row[order], cells[order]
+    _, number, count = np.unique(cells, return_inverse=True, return_counts=True)
+    both = np.zeros((n, n), np.float32)
+    rare = (count[number] > 1) & (count[number] < FREQUENT)
+    at, cell = row[rare], number[rare]
+    for step in range(1, FREQUENT - 1):
+        same = np.flatnonzero(cell[step:] == cell[:-step])
+        np.add.at(both, (at[same], at[same + step]), 1)
+    both += both.T
+    often = count[number] >= FREQUENT
+    at, cell = row[often], np.unique(number[often], return_inverse=True)[1]
+    for low in range(0, cell[-1] + 1 if len(cell) else 0, 1024):
+        a, b = np.searchsorted(cell, [low, low + 1024])
+        has = np.zeros((n, 1024), np.float32)
+        has[at[a:b], cell[a:b] - low] = 1
+        both += has @ has.T
+    links, left = [], np.ones(n, bool)
+    for start in range(n):
+        reached = [start] if left[start] else []
+        left[start] = False
+        while reached:
+            i = reached.pop()
+            others = np.flatnonzero(left)
+            shared = both[i, others].astype(np.float64)
+            new = others[shared / np.maximum(weight[i] + weight[others] - shared, 1) >= threshold].tolist()
+            left[new] = False
+            reached += new
+            links += [(i, j) for j in new]
+    return links
+
+
+def _link_block(texts: pa.Table, threshold: float) -> pa.Table:
+    content = texts.column("content").to_numpy()
+    links = np.array(close_texts(texts.column("text"), threshold), np.int64).reshape(-1, 2)
+    return pa.table([content[links].max(axis=1), content[links].min(axis=1)], ["high", "low"])
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``(band, one, two, content)``: each bucket cut into blocks, with a group for every two of them.
+
+    A text stands in one group for each block of its bucket, so groups stay small in any bucket.
+    """
+    blocks = F.ceil(F.sum(F.greatest("size", F.lit(LEAST_BYTES))) / BLOCK_BYTES).cast("int")
+    dealt = members.join(members.groupBy("band").agg(blocks.alias("blocks")), "band")
+    dealt = dealt.withColumn("mine", F.pmod(F.xxhash64("content", "band"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select("band", F.least("mine", "other").alias("one"), F.greatest("mine", "other").alias("two"), "content")
+
+
 def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, group_id)`` for each row of ``docs``; the group is named by its least ``doc_id``.
 
@@ -124,22 +183,28 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     columns other than ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-    signed = materialize(docs.mapInArrow(_sign, "doc_id long, content long, bands array<long>"))
-    texts = signed.where(F.size("bands") > 0).groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    banded = texts.select("content", F.explode("bands").alias("band"))
-    order = F.xxhash64("content", F.pmod("band", F.lit(ORDERS)))
-    ends = banded.groupBy("band").agg(F.min_by("content", order).alias("first"), F.max_by("content", order).alias("last")).where("first != last")
+    signed = materialize(docs.mapInArrow(_sign, "doc_id long, content long, size long, bands array<long>"))
+    texts = signed.where(F.size("bands") > 0).groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    banded = texts.select("content", "size", F.explode("bands").alias("band"))
+    shared = materialize(banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    met = shared.join(shared.groupBy("content").agg(F.sum("n").alias("met")), "content")
+    ends = met.groupBy("band").agg(F.max_by("content", F.struct("met", "content")).alias("first"), F.min_by("content", F.struct("met", "content")).alias("last"))
     pairs = materialize(
-        banded.join(ends, "band")
-        .select("content", F.explode(F.array("first", "last")).alias("end"))
+        shared.join(ends, "band")
+        .select("content", F.explode(F.when(F.col("n") == 3, F.array("first", "last")).otherwise(F.array("first"))).alias("end"))
         .select(F.greatest("content", "end").alias("high"), F.least("content", "end").alias("low"))
         .where("high > low")
         .distinct()
     )
-    asked = pairs.select(F.explode(F.array("high", "low")).alias("content")).distinct()
+    asked = shared.select("content").distinct()
     shown = docs.join(texts.join(asked, "content").select("content", "doc_id"), ["content", "doc_id"]).dropDuplicates(["content"]).select("content", "text")
     sides = pairs.join(shown.toDF("high", "text"), "high").join(shown.toDF("low", "other_text"), "low")
     links = connect(sides.mapInArrow(lambda batches: _similar(batches, threshold), "high long, low long"))
+    members = shared.where("n > 3").join(links.toDF("content", "root"), "content", "left").withColumn("root", F.coalesce("root", "content"))
+    apart = members.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("band")
+    blocks = _in_blocks(materialize(members.join(apart, "band").select("band", "content", "size"))).join(shown, "content")
+    more = materialize(blocks.groupBy("band", "one", "two").applyInArrow(lambda texts: _link_block(texts, threshold), "high long, low long"))
+    links = connect(links.union(more)) if more.take(1) else links
     roots = signed.select("doc_id", "content", (F.size("bands") > 0).alias("has_words")).join(links.toDF("content", "root"), "content", "left")
     roots = roots.withColumn("root", F.coalesce("root", "content"))
     least = roots.where("has_words").groupBy("root").agg(F.min("doc_id").alias("least"))
