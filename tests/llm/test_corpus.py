@@ -18,7 +18,7 @@ from windcast.llm.language import fit_languages, identify_language
 from windcast.llm.lines import close_lines, drop_repeated_lines
 from windcast.llm.near_duplicates import close_texts, group_near_duplicates, keep_one_of_each, similarity
 from windcast.llm.packing import choose_cuts, pack_documents
-from windcast.llm.pages import extract_main_text, repeated_runs
+from windcast.llm.pages import extract_main_text
 from windcast.llm.quality import judge_quality
 from windcast.llm.repeats import COVER, PERIOD, removal_digests, remove_repeats
 from windcast.llm.surrogates import Surrogates, replace_personal_data
@@ -293,13 +293,29 @@ def test_page_texts(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "Big & small One twothree four five", 2: prose(1, 20, 10**6), 3: prose(2, 20, 10**6), 4: "", 5: "", 6: "cut off"}
 
 
-def test_repeated_runs_equal_brute_force():
+def test_copied_pages_keep_their_text(spark):
+    """A repeated row, and one article under two addresses, on a host with a menu."""
+    menu = "home news sport weather culture travel money contact about help"
+    page = lambda i: f"<div>{menu}</div><div>{prose(i, 30, 10**6)}</div>"
+    rows = [(1, "http://a.org/1", page(1)), (1, "http://a.org/1", page(1)), (2, "http://a.org/2", page(2)), (3, "http://a.org/3", page(2)), (4, "http://b.org/", page(4)), (4, "http://b.org/", page(4))]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r["page_id"], r["text"]) for r in found) == sorted([(1, prose(1, 30, 10**6))] * 2 + [(2, prose(2, 30, 10**6)), (3, prose(2, 30, 10**6))] + [(4, f"{menu} {prose(4, 30, 10**6)}")] * 2)
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    """Pages of few different words on 100 hosts; runs count once for pages of equal words."""
     draw = np.random.default_rng(1)
-    for _ in range(100):
-        tokens, page = draw.integers(0, 3, 60), np.sort(draw.integers(0, 5, 60))
-        pages = {}
-        for a in range(56):
-            if page[a] == page[a + 4]:
-                pages.setdefault(tuple(tokens[a : a + 5]), set()).add(page[a])
-        expected = {a + k for a in range(56) if page[a] == page[a + 4] and len(pages[tuple(tokens[a : a + 5])]) > 1 for k in range(5)}
-        assert set(np.flatnonzero(repeated_runs(tokens, page, 5))) == expected
+    rows, expected = [], {}
+    for host in range(100):
+        pages = [tuple(map(str, draw.integers(0, 3, draw.integers(0, 24)))) for _ in range(5)]
+        pages.append(pages[0])
+        having = {}
+        for words in pages:
+            for a in range(len(words) - 4):
+                having.setdefault(words[a : a + 5], set()).add(words)
+        for words in pages:
+            gone = {a + k for a in range(len(words) - 4) if len(having[words[a : a + 5]]) > 1 for k in range(5)}
+            expected[len(rows)] = (" ".join(w for a, w in enumerate(words) if a not in gone), len(gone))
+            rows.append((len(rows), f"http://h{host}.org/{len(rows)}", " ".join(words)))
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), 5).collect()
+    assert {r["page_id"]: (r["text"], r["n_repeated"]) for r in found} == expected

@@ -1,9 +1,9 @@
 """The main text of web pages, without what a site repeats around it.
 
 A page is cut into blocks of text. Blocks inside an article or main element are its text, those in
-menus, footers, forms and the like are not. For the others the pages of a host decide: their words
-are laid one after another, a suffix array brings equal runs together, and runs that stand on
-several pages are boilerplate. Hosts with many pages are handled in shards of bounded size.
+menus, footers, forms and the like are not. For the others the pages of a host decide: runs of words
+that stand on several different pages are boilerplate. Runs are counted by their hashes over all pages
+of a host, however many it has, and pages of equal words count as one, so copies keep their text.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windcast.llm.words import in_slices
+from windcast.llm.words import Hasher, in_slices, mix, text_bytes, word_spans
+from windcast.session import materialize
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I | re.S)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -27,7 +28,6 @@ ASIDE = frozenset("nav header footer aside form menu button select dialog head".
 #: Words in class, id or role attributes that mark what is not part of the article.
 ASIDE_NAMES = re.compile(r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|contentinfo|footer|header|menu|nav\w*|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-SHARD_PAGES = 2000
 
 
 def cut_blocks(html: str) -> tuple[list[str], list[str]]:
@@ -69,65 +69,68 @@ def cut_blocks(html: str) -> tuple[list[str], list[str]]:
     return inside, unsettled
 
 
-def repeated_runs(tokens: np.ndarray, page: np.ndarray, least: int) -> np.ndarray:
-    """Which tokens lie in a run of ``least`` tokens that stands on two pages or more.
-
-    Ranks of suffixes by their first 1, 2, 4, ... tokens give the suffix array to the depth needed.
-    """
-    n = len(tokens)
-    if n < least:
-        return np.zeros(n, bool)
-    rank, depth = np.unique(tokens, return_inverse=True)[1] + 1, 1
-    while depth < least:
-        step = min(depth, least - depth)
-        behind = np.concatenate((rank[step:], np.zeros(step, rank.dtype)))
-        rank, depth = np.unique(rank * (n + 1) + behind, return_inverse=True)[1] + 1, depth + step
-    whole = np.flatnonzero(page[: n - least + 1] == page[least - 1 :])
-    order = whole[np.lexsort((page[whole], rank[whole]))]
-    first = np.concatenate(([True], rank[order][1:] != rank[order][:-1]))[: len(order)]
-    group = np.cumsum(first) - 1
-    several = page[order][np.append(np.flatnonzero(first)[1:], len(order)) - 1] != page[order][first] if len(order) else first
-    starts = order[several[group]] if len(order) else order
-    change = np.zeros(n + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + least, -1)
-    return np.cumsum(change[:-1]) > 0
-
-
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in in_slices(batch, "html"):
             blocks = [cut_blocks(h or "") for h in part.column("html").to_pylist()]
-            columns = [part.column("page_id"), part.column("url"), part.column("host"), part.column("shard"), pa.array([" ".join(b[0]) for b in blocks]), pa.array([b[1] for b in blocks], pa.list_(pa.string()))]
-            yield pa.record_batch(columns, ["page_id", "url", "host", "shard", "text", "unsettled"])
+            columns = [part.column("page_id"), part.column("url"), part.column("site"), *(pa.array([" ".join(b[i]) for b in blocks], pa.string()) for i in (0, 1))]
+            yield pa.record_batch(columns, ["page_id", "url", "site", "text", "unsettled"])
+
 
+def _runs(pages: pa.RecordBatch, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word of each page, and page, first word and hash of each run of ``least`` words; hosts have hashes of their own."""
+    data, offsets = text_bytes(pages.column("unsettled"))
+    starts, ends, rows = word_spans(data, offsets)
+    hasher = Hasher(seed=3)
+    hashes = hasher.windows(hasher.spans(data, starts, ends), least)
+    page = np.repeat(np.arange(pages.num_rows), np.diff(rows))
+    at = np.flatnonzero(page[: len(hashes)] == page[least - 1 :])
+    site = pages.column("site").to_numpy().view(np.uint64)
+    return rows, page[at], at, mix(hashes[at] ^ mix(site[page[at]])).view(np.int64)
 
-def _settle(pages: pa.Table, least: int) -> pa.Table:
-    """Page texts, with the unique runs of unsettled blocks where a page marks no article."""
-    texts, words = pages.column("text").to_pylist(), [" ".join(b).split() for b in pages.column("unsettled").to_pylist()]
-    names = {w: i for i, w in enumerate({w for page in words for w in page})}
-    tokens = np.array([names[w] for page in words for w in page], np.int64)
-    repeated = repeated_runs(tokens, np.repeat(np.arange(len(words)), [len(w) for w in words]), least)
-    counts, at = [], 0
-    for i, page in enumerate(words):
-        covered = repeated[at : at + len(page)].tolist()
-        at += len(page)
-        counts.append(sum(covered))
-        texts[i] = texts[i] or " ".join(w for w, c in zip(page, covered) if not c)
-    return pa.table([pages.column("page_id"), pages.column("url"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], ["page_id", "url", "text", "n_repeated"])
+
+def _list_runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Each run of a page once."""
+    for batch in batches:
+        for part in in_slices(batch, "unsettled"):
+            _, page, _, run = _runs(part, least)
+            order = np.lexsort((run, page))
+            page, run = page[order], run[order]
+            new = np.append(True, (page[1:] != page[:-1]) | (run[1:] != run[:-1]))[: len(page)]
+            yield pa.record_batch([part.column("words").take(pa.array(page[new])), pa.array(run[new])], ["words", "run"])
+
+
+def _settle(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Page texts, with the words outside repeated runs where a page marks no article."""
+    for batch in batches:
+        for part in in_slices(batch, "unsettled"):
+            rows, _, at, run = _runs(part, least)
+            at = at[np.isin(run, part.column("runs").flatten().to_numpy())]
+            change = np.zeros(rows[-1] + least + 1, np.int64)
+            np.add.at(change, at, 1)
+            np.add.at(change, at + least, -1)
+            covered = np.cumsum(change)[: rows[-1]] > 0
+            total = np.append(0, np.cumsum(covered))
+            texts = part.column("text").to_pylist()
+            for i, words in enumerate(part.column("unsettled").to_pylist()):
+                texts[i] = texts[i] or " ".join(w for w, c in zip(words.split(), covered[rows[i] : rows[i + 1]]) if not c)
+            yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array(total[rows[1:]] - total[rows[:-1]])], ["page_id", "url", "text", "n_repeated"])
 
 
 def extract_main_text(pages: DataFrame, least: int = 8) -> DataFrame:
     """``(page_id, url, text, n_repeated)`` for each row of ``pages (page_id, url, html)``.
 
     ``text`` has one space between words and blocks. ``n_repeated`` counts the words of unsettled
-    blocks in runs of ``least`` words or more that other pages of the host have too. Null or empty
-    pages give an empty text; pages without an address are taken as one host; repeated rows and
-    further columns do no harm.
+    blocks in runs of ``least`` words or more that different pages of the host have too; pages whose
+    unsettled blocks are equal are not different. Null or empty pages give an empty text; pages
+    without an address are taken as one host; repeated rows and further columns do no harm.
     """
-    pages = pages.select("page_id", "url", "html", F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1), F.lit("")).alias("host"))
-    large = pages.groupBy("host").count().where(F.col("count") > SHARD_PAGES)
-    shards = F.ceil(F.coalesce("count", F.lit(1)) / SHARD_PAGES)
-    pages = pages.join(large, "host", "left").withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), shards)).drop("count")
-    parsed = pages.mapInArrow(_parse, "page_id long, url string, host string, shard long, text string, unsettled array<string>")
-    return parsed.groupBy("host", "shard").applyInArrow(lambda group: _settle(group, least), "page_id long, url string, text string, n_repeated long")
+    host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1), F.lit(""))
+    parsed = pages.select("page_id", "url", "html", F.xxhash64(host).alias("site")).mapInArrow(_parse, "page_id long, url string, site long, text string, unsettled string")
+    words = F.when(F.col("unsettled") != "", F.xxhash64("site", "unsettled")).otherwise(F.xxhash64("page_id", "url"))
+    parsed = materialize(parsed.withColumn("words", words))
+    different = parsed.where("unsettled <> ''").select("words", "site", "unsettled").dropDuplicates(["words"])
+    runs = materialize(different.mapInArrow(lambda batches: _list_runs(batches, least), "words long, run long"))
+    repeated = runs.groupBy("run").count().where("count > 1").select("run")
+    found = runs.join(repeated, "run").groupBy("words").agg(F.collect_list("run").alias("runs"))
+    return parsed.join(found, "words", "left").mapInArrow(lambda batches: _settle(batches, least), "page_id long, url string, text string, n_repeated long")
