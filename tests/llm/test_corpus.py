@@ -302,6 +302,14 @@ def test_copied_pages_keep_their_text(spark):
     assert sorted((r["page_id"], r["text"]) for r in found) == sorted([(1, prose(1, 30, 10**6))] * 2 + [(2, prose(2, 30, 10**6)), (3, prose(2, 30, 10**6))] + [(4, f"{menu} {prose(4, 30, 10**6)}")] * 2)
 
 
+def test_repeats_are_found_on_large_hosts(spark):
+    """4,100 pages, of which each two share a notice that no other page has."""
+    notice = lambda i: prose(10**6 + i // 2, 9, 10**6)
+    rows = [(i, f"http://a.org/{i}", f"<div>{notice(i)}</div><div>{prose(i, 12, 10**6)}</div>") for i in range(4100)]
+    found = by_id(extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).withColumnRenamed("page_id", "doc_id"))
+    assert all((found[i]["text"], found[i]["n_repeated"]) == (prose(i, 12, 10**6), 9) for i in range(4100))
+
+
 def test_repeated_runs_equal_brute_force(spark):
     """Pages of few different words on 100 hosts; runs count once for pages of equal words."""
     draw = np.random.default_rng(1)
