@@ -22,7 +22,7 @@ from windcast.llm.pages import extract_main_text
 from windcast.llm.quality import judge_quality
 from windcast.llm.repeats import COVER, PERIOD, removal_digests, remove_repeats
 from windcast.llm.surrogates import Surrogates, replace_personal_data
-from windcast.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
+from windcast.llm.toxicity import Lexicon, fit_toxicity, learn_lexicon, score_toxicity
 
 SCHEMA = "doc_id long, text string, n_words string, score string, content string"
 
@@ -250,6 +250,14 @@ def test_lexicon_tolerates_one_edit():
     assert [lexicon.match(w) for w in ("idiot", "idi0t", "idoit", "idot", "iddiot", "scum", "scam", "loweichen", "idea", "idiotic", "")] == [0, 1, 1, 1, 1, 0, None, 0, None, None, None]
 
 
+def test_misspelled_inflected_insults(spark):
+    """An insult with many endings, some of them rare, is found with a mistake in its stem."""
+    endings = ["", "s", "ish", "ery", "ness", "like", "dom", "hood", "ism", "ette"]
+    rows = [(f"{prose(i, 20, 10**6)} dimwit{endings[i % 10]} {prose(-i - 1, 20, 10**6)}", 1) for i in range(60)] + [(prose(1000 + i, 40, 10**6), 0) for i in range(60)]
+    lexicon = learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert [lexicon.match(w) for w in ("dimwitness", "dmiwitness", "dinwitish", "imwithood", "dimwitful", "window")] == [0, 1, 1, 1, 0, None]
+
+
 def test_toxicity(spark):
     draw = random.Random(5)
     rows = []

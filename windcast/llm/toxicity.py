@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -128,7 +130,8 @@ def learn_lexicon(labelled: DataFrame, least: int = 8, purity: float = 0.97, mos
 
     An entry counts once for each different word that precedes it, so copies of one document do
     not make its words entries. It needs ``least`` such places in abusive documents, and at least
-    the share ``purity`` of its places there; the ``most`` frequent entries are kept.
+    the share ``purity`` of its places there; the ``most`` frequent entries are kept. A stem matches
+    as it is spelled; all words seen with it are entries too, so that they are found misspelled.
     """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 3)
     pairs = labelled.select("toxic", words.alias("w")).select("toxic", F.explode(F.arrays_zip("w", F.slice("w", 2, F.greatest(F.size("w"), F.lit(1))).alias("next"))).alias("p"))
@@ -143,7 +146,11 @@ def learn_lexicon(labelled: DataFrame, least: int = 8, purity: float = 0.97, mos
         varied = bad > 1.5 * max((n for w, n in words.items() if w.startswith(entry)), default=0)
         if varied and not (stems and entry.startswith(stems[-1])):
             stems.append(entry)
-    return Lexicon([w for w in words if not any(map(w.startswith, stems))], stems)
+    if stems:
+        below = reduce(or_, (F.substring("entry", 1, n).isin([s for s in stems if len(s) == n]) for n in {len(s) for s in stems}))
+        inflected = counts.where(F.col("entry").endswith(" ") & (F.col("bad") >= purity * F.col("all")) & below).select("entry").collect()
+        words |= {r["entry"][:-1]: 0 for r in inflected}
+    return Lexicon(list(words), stems)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, decay: float = 1e-3, steps: int = 30) -> np.ndarray:
