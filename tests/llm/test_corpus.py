@@ -301,6 +301,18 @@ def test_page_texts(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "Big & small One twothree four five", 2: prose(1, 20, 10**6), 3: prose(2, 20, 10**6), 4: "", 5: "", 6: "cut off"}
 
 
+def test_names_keep_apart_over_all_documents():
+    """60,000 made-up surnames, each in a document of its own and again beside another."""
+    cipher, draw = Surrogates("secret"), random.Random(12)
+    names = sorted({"".join(draw.choice("bdfgklmnprst") + draw.choice("aeiouü") for _ in range(3)).capitalize() + draw.choice(["", "n", "rt"]) for _ in range(60_000)})
+    alone = [cipher.replace(f"Herr {n}")[0] for n in names]
+    assert len(set(alone)) == len(names)
+    short = [a + b for a in "АБЙЁЬ" for b in "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"]
+    assert len({cipher.name(w, "") for w in short}) == len(short)
+    beside = [cipher.replace(f"Frau {m}, Herr {n}")[0].split(", ")[1] for m, n in zip(names[1:2000], names)]
+    assert beside == alone[:1999]
+
+
 def test_copied_pages_keep_their_text(spark):
     """A repeated row, and one article under two addresses, on a host with a menu."""
     menu = "home news sport weather culture travel money contact about help"

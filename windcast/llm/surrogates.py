@@ -3,16 +3,18 @@
 Numbers, addresses and keys are permuted within their format by a keyed cipher: letters stay
 letters, digits digits, and marks stay in place. A permutation never maps two values to one, so
 different people stay different, and the same value has the same surrogate in every document.
-Names are replaced by names of the same script and gender; a second name that would get a surrogate
-already given in the document takes the next one.
+Names are permuted too, vowels for vowels and consonants for consonants, and get an ending that tells
+their gender; so different names have different surrogates over all documents.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 from ipaddress import IPv4Address
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,11 +26,13 @@ LOWER, UPPER, DIGITS, HEX = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTU
 
 #: Forms of address, with the gender they tell.
 TITLES = {"Mr": "m", "Herr": "m", "Herrn": "m", "Monsieur": "m", "Señor": "m", "Sr": "m", "господин": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Mme": "f", "Señora": "f", "Sra": "f", "госпожа": "f", "Dr": "", "Prof": ""}
-#: Consonants and vowels for made-up names by script, and the endings of each gender.
-SCRIPTS = {
-    "latin": ("bdfghklmnprstvz", "aeiou", {"m": ["n", "r", "s"], "f": ["a", "na", "ia"], "": ["el", "in", "or"]}),
-    "cyrillic": ("бвгдзклмнпрст", "аеиоу", {"m": ["н", "р", "в"], "f": ["а", "на", "ва"], "": ["ко", "ль", "ин"]}),
-    "greek": ("βγδζθκλμνπρστ", "αειου", {"m": ["ος", "ας", "ης"], "f": ["α", "η", "να"], "": ["ις", "ου", "ων"]}),
+#: Letters of names that stand for each other. Those of other scripts do so within 128 code points.
+NAME_LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ъь", "αειουηω", "βγδζθκλμνξπρστφχψ"]
+#: Endings by script and gender, all of two letters: without its ending a surrogate belongs to one name only.
+ENDINGS = {
+    "latin": {"m": ["en", "or", "us"], "f": ["ia", "na", "ea"], "": ["el", "in", "ot"]},
+    "cyrillic": {"m": ["ов", "ин", "ан"], "f": ["ия", "на", "ла"], "": ["ко", "ль", "ук"]},
+    "greek": {"m": ["ος", "ας", "ης"], "f": ["ια", "να", "λη"], "": ["ις", "ου", "ων"]},
 }
 
 ENTITY = re.compile(
@@ -43,6 +47,16 @@ ENTITY = re.compile(
 )
 
 
+@cache
+def _name_letters(letter: str) -> str:
+    """The letters for which a letter of a name can be exchanged, itself among them."""
+    for letters in NAME_LETTERS:
+        if letter in letters or letter in letters.upper():
+            return letters if letter in letters else letters.upper()
+    kind, start, known = category(letter), ord(letter) & ~127, "".join(NAME_LETTERS)
+    return "".join(c for c in map(chr, range(start, start + 128)) if category(c) == kind and c not in known + known.upper()) if letter.isalnum() else letter
+
+
 class Surrogates:
     def __init__(self, key: str):
         self.key = blake2b(key.encode()).digest()
@@ -65,6 +79,10 @@ class Surrogates:
         """The value with letters for letters, in the same case, and digits for digits."""
         hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+", value)
         sets = [HEX if hexadecimal else next((s for s in (LOWER, UPPER, DIGITS) if c in s), c) for c in value]
+        return self._exchange(value, sets, kind)
+
+    def _exchange(self, value: str, sets: list[str], kind: str) -> str:
+        """The value with each character exchanged within its set."""
         number, size = 0, 1
         for c, s in zip(value, sets):
             number, size = number * len(s) + s.index(c), size * len(s)
@@ -83,26 +101,14 @@ class Surrogates:
         made = iter(body + str((int(digits[-1]) + total(digits) - total(body + digits[-1])) % 10))
         return "".join(next(made) if c.isdigit() else c for c in value)
 
-    def name(self, word: str, gender: str, taken: dict[str, str]) -> str:
-        """A made-up name for one word of a name, none that ``taken`` holds for another."""
+    def name(self, word: str, gender: str) -> str:
+        """A made-up name for one word of a name, the same in every document and for no other word."""
         script = "cyrillic" if "а" <= word[-1].lower() <= "я" else "greek" if "α" <= word[-1].lower() <= "ω" else "latin"
-        consonants, vowels, endings = SCRIPTS[script]
-        turn = 0
-        while True:
-            n = self._draw("name", word, gender, turn)
-            made = ""
-            for _ in range(3):
-                n, c = divmod(n, len(consonants))
-                n, v = divmod(n, len(vowels))
-                made += consonants[c] + vowels[v]
-            made = (made + endings[gender][n % 3]).capitalize()
-            if made != word and taken.setdefault(made, word) == word:
-                return made
-            turn += 1
+        ending = ENDINGS[script][gender][self._draw("ending", word) % 3]
+        return self._exchange(word, [_name_letters(c) for c in word], "name") + (ending.upper() if len(word) > 1 and word.isupper() else ending)
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and the number of entities replaced."""
-        taken: dict[str, str] = {}
         people: dict[str, str] = {}
 
         def one(found: re.Match) -> str:
@@ -119,8 +125,8 @@ class Surrogates:
                 title, *words = value.split(" ")
                 for i, word in enumerate(words):
                     last = i == len(words) - 1
-                    people.setdefault(word, self.name(word, "" if last else TITLES[title.rstrip(".")], taken))
-                return " ".join([title, *(people[w] for w in words)])
+                    people.setdefault(word, self.name(word, "" if last else TITLES[title.rstrip(".")]))
+                return value
             lead = re.match(r"(?:AKIA|ASIA|ghp_|gho_|sk-|xox[bap]-|\+\d{1,3}(?=\D)|[A-Z]{2}(?=\d\d))?", value)[0]
             return lead + self.same_format(value[len(lead) :], kind)
 
