@@ -313,6 +313,17 @@ def test_names_keep_apart_over_all_documents():
     assert beside == alone[:1999]
 
 
+def test_names_without_a_title():
+    # Made-up people.
+    cipher = Surrogates("secret")
+    texts = ["Yesterday John Smithson wrote to us.", "Hello, my name is Zorba Quill.", "See you.\nBest regards,\nOlwen Tarrick\n", 'From: "Ilka Brandow" <x@mail.example>\nHello', "Then Peter J. Marlow left."]
+    for text, names in zip(texts, ["John Smithson", "Zorba Quill", "Olwen Tarrick", "Ilka Brandow", "Peter Marlow"]):
+        out, count = cipher.replace(text)
+        assert count >= 1 and not any(n in out for n in names.split()), out
+    plain = "The White House in New York said on Monday that Best Western is open."
+    assert cipher.replace(plain) == (plain, 0)
+
+
 def test_copied_pages_keep_their_text(spark):
     """A repeated row, and one article under two addresses, on a host with a menu."""
     menu = "home news sport weather culture travel money contact about help"

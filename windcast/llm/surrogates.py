@@ -4,7 +4,8 @@ Numbers, addresses and keys are permuted within their format by a keyed cipher:
 letters, digits digits, and marks stay in place. A permutation never maps two values to one, so
 different people stay different, and the same value has the same surrogate in every document.
 Names are permuted too, vowels for vowels and consonants for consonants, and get an ending that tells
-their gender; so different names have different surrogates over all documents.
+their gender; so different names have different surrogates over all documents. Names are known by a form
+of address, an introduction, a signature, a mail header or a common given name before a surname.
 """
 
 from __future__ import annotations
@@ -47,6 +48,41 @@ ENTITY = re.compile(
 )
 
 
+WORD_OF_NAME = r"[^\W\d_a-zа-яα-ω][^\W\d_]+(?:[-'’][^\W\d_]+)*"
+FULL_NAME = rf"{WORD_OF_NAME}(?: (?:[^\W\d_]\. )?{WORD_OF_NAME}){{1,2}}"
+#: Phrases after which a name stands, and the names after them; texts without the phrase are not searched.
+INTRODUCTIONS = ["y name is ", "ch heiße ", "ein Name ist ", "e m'appelle ", "e llamo ", "еня зовут "]
+SIGNATURES = ["egards", "incerely", "est wishes", "Cheers", "Grüßen", "Grüße", "ordialement", "aludos", "tentamente", "уважением"]
+HEADERS = ["From: ", "To: ", "Cc: ", "Reply-To: ", "Von: ", "An: ", "De: ", "Para: "]
+CUES = [
+    (INTRODUCTIONS, re.compile(rf"(?:{'|'.join(INTRODUCTIONS)})({FULL_NAME}|{WORD_OF_NAME})")),
+    (SIGNATURES, re.compile(rf"(?:{'|'.join(SIGNATURES)})[,.!]?[ \t]*\r?\n\s*({FULL_NAME}|{WORD_OF_NAME})[ \t]*\r?$", re.M)),
+    (HEADERS, re.compile(rf"^(?:{'|'.join(HEADERS)})\"?({FULL_NAME}|{WORD_OF_NAME})\"? *<", re.M)),
+]
+#: Common given names that are hardly ever other words, with their gender.
+GIVEN_NAMES = {
+    name: gender
+    for gender, names in {
+        "m": "James John Robert Michael William David Richard Joseph Thomas Charles Christopher Daniel Matthew Anthony Steven Paul Andrew Joshua Kenneth Kevin Brian George Edward Ronald Timothy Jason Jeffrey Ryan Jacob Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Peter Henry Hans Klaus Jürgen Wolfgang Stefan Andreas Matthias Karl Heinz Werner Uwe Jens Pierre Jean Jacques Michel Philippe François Nicolas Laurent José Juan Carlos Luis Miguel Javier Pedro Pablo Antonio Manuel Иван Сергей Александр Дмитрий Андрей Алексей Николай Владимир Γιώργος Γιάννης Δημήτρης Νίκος",
+        "f": "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Laura Sharon Cynthia Kathleen Amy Angela Anna Emma Helen Julia Maria Ursula Monika Petra Sabine Renate Helga Karin Brigitte Ingrid Claudia Susanne Katharina Marie Nathalie Isabelle Sylvie Catherine Françoise Carmen Ana Lucía Isabel Elena Анна Мария Елена Ольга Наталья Татьяна Ирина Μαρία Ελένη Κατερίνα",
+    }.items()
+    for name in names.split()
+}
+CAPITALIZED = re.compile(rf"(?<!\w)[^\W\d_a-zа-яα-ω]\w+(?= (?:[^\W\d_]\. )?({WORD_OF_NAME}))")
+
+
+def untitled_names(text: str) -> Iterator[tuple[str, str]]:
+    """Names, with their gender where it is known, that stand after a cue or begin with a common given name."""
+    for phrases, cue in CUES:
+        if any(p in text for p in phrases):
+            for found in cue.finditer(text):
+                words = [w for w in found[1].split(" ") if w.rstrip(".") not in TITLES and not w.endswith(".")]
+                yield " ".join(words), GIVEN_NAMES.get(words[0], "") if words else ""
+    for found in CAPITALIZED.finditer(text):
+        if found[0] in GIVEN_NAMES:
+            yield f"{found[0]} {found[1]}", GIVEN_NAMES[found[0]]
+
+
 @cache
 def _name_letters(letter: str) -> str:
     """The letters for which a letter of a name can be exchanged, itself among them."""
@@ -130,7 +166,13 @@ class Surrogates:
             lead = re.match(r"(?:AKIA|ASIA|ghp_|gho_|sk-|xox[bap]-|\+\d{1,3}(?=\D)|[A-Z]{2}(?=\d\d))?", value)[0]
             return lead + self.same_format(value[len(lead) :], kind)
 
+        untitled = list(untitled_names(text))
         text, count = ENTITY.subn(one, text)
+        for name, gender in untitled:
+            words = name.split()
+            count += any(w not in people for w in words)
+            for i, word in enumerate(words):
+                people.setdefault(word, self.name(word, "" if i and i == len(words) - 1 else gender))
         if people:
             text = re.sub(rf"\b(?:{'|'.join(map(re.escape, people))})\b", lambda w: people[w[0]], text)
         return text, count
