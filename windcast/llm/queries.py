@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windcast.llm.alignment import align_documents
 from windcast.llm.contamination import contamination_digests, find_contamination
 from windcast.llm.language import fit_languages, identify_language
 from windcast.llm.lines import drop_repeated_lines
@@ -13,6 +14,7 @@ from windcast.llm.packing import pack_documents, piece_digests
 from windcast.llm.pages import extract_main_text
 from windcast.llm.quality import judge_quality
 from windcast.llm.repeats import remove_repeats, removal_digests
+from windcast.llm.simhash import group_by_fingerprint
 from windcast.llm.surrogates import replace_personal_data
 from windcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -85,3 +87,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_main_text(read(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and the group that close fingerprints connect."""
+    return group_by_fingerprint(read(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two vocabularies cut each document, and how usual its links between them are."""
+    return align_documents(read(spark, data_dir, "documents"), digests=True).withColumnRenamed("groups", "groups_sha256")
