@@ -268,12 +268,13 @@ def test_toxicity(spark):
                 words.insert(draw.randrange(len(words)), bad)
         rows.append((i, " ".join(words), int(i % 4 == 0), "x"))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int, toxicity string")
-    model = fit_toxicity(labelled)
+    docs = labelled.drop("toxic")
+    model = fit_toxicity(docs, labelled)
     odd = spark.createDataFrame([(900, None, None, ""), (901, "", 0, ""), (902, prose(1000, 60, 500) + " you blockhaed nitwitt dimwit", 1, "")], labelled.schema)
     found = by_id(score_toxicity(labelled.union(odd), model))
     assert all((found[i]["toxicity"] >= 0.5) == bool(toxic) for i, _, toxic, _ in rows)
     assert found[900]["toxicity"] < 0.5 and found[901]["toxicity"] < 0.5 and found[902]["toxicity"] >= 0.5
-    assert score_toxicity(labelled, fit_toxicity(labelled.limit(0))).where("toxicity > 0.5").count() == 0
+    assert score_toxicity(labelled, fit_toxicity(docs, labelled.limit(0))).where("toxicity > 0.5").count() == 0
 
 
 def test_surrogates(spark):

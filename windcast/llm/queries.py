@@ -69,7 +69,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Toxicity learned from four fifths of the labelled documents."""
     labels = read(spark, data_dir, "labels").where(fold(5) != 0).select("doc_id", "toxic")
-    return fit_toxicity(read(spark, data_dir, "documents").join(labels, "doc_id"))
+    return fit_toxicity(read(spark, data_dir, "documents"), labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from windcast.llm.sampling import rows_per_label
+from windcast.llm.lines import send_to_all
+from windcast.llm.sampling import KEY_BYTES, rows_per_label
 from windcast.llm.words import in_slices
 from windcast.session import materialize
 
@@ -34,7 +35,7 @@ REPORTING = frozenset(
 )
 QUOTES = re.compile("[\"“”„«»‘]")
 EDGES = re.compile(r"^\W+|\W+$")
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 
 
 class Lexicon:
@@ -172,13 +173,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.column_stack((np.array(features).reshape(-1, 4), np.ones(len(features)))) @ self.coefficients, -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 2000) -> ToxicityModel:
-    """A model from ``doc_id``, ``text`` and ``toxic``, on at most ``per_label`` documents of each label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> ToxicityModel:
+    """A model from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``, on at most ``per_label`` documents of each label.
 
-    Rows without a text or a label teach nothing. Without abusive documents every score is low.
+    The documents are chosen by their ids, so only their texts are moved. Rows without a text or a
+    label teach nothing, and repeated rows no more than one. Without abusive documents every score is low.
     """
-    labelled = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    chosen = materialize(rows_per_label(labelled, "toxic", per_label))
+    docs = docs.where("text is not null").select("doc_id", "text")
+    labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
+    ids = materialize(rows_per_label(docs.select("doc_id").join(labels, "doc_id"), "toxic", per_label).distinct())
+    chosen = materialize(docs.join(send_to_all(ids, KEY_BYTES), "doc_id").dropDuplicates(["doc_id", "toxic"]))
     lexicon = learn_lexicon(chosen)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
