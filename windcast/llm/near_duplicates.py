@@ -28,7 +28,8 @@ from windcast.session import materialize
 
 SHINGLE = 5
 BANDS, ROWS = 24, 4  # two documents at similarity 0.8 share no band once in 300,000 pairs
-BLOCK_BYTES = 4 << 20  # text on each side of a comparison of blocks
+SLICE_BYTES = 1 << 20  # text whose shingles are in memory at once
+BLOCK_BYTES = 2 << 20  # text on each side of a comparison of blocks
 LEAST_BYTES = 4096  # what a short text counts at least, as it has a row in the table of similarities too
 FREQUENT = 32  # texts that have a shingle from which it is counted by matrix products
 
@@ -90,7 +91,7 @@ def signatures(row: np.ndarray, cells: np.ndarray, n_rows: int, size: int) -> np
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in in_slices(batch):
+        for part in in_slices(batch, size=SLICE_BYTES):
             row, cells = _counted(*shingles(part.column("text")))
             found = signatures(row, cells, part.num_rows, BANDS * ROWS).reshape(-1, BANDS, ROWS)
             keys = np.zeros(found.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -100,7 +101,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = pa.FixedSizeListArray.from_arrays(pa.array(keys.reshape(-1).view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
             bands = pa.array([[] if e else b for b, e in zip(bands.to_pylist(), empty)], pa.list_(pa.int64())) if empty.any() else bands
             sizes = pa.array(np.diff(text_bytes(part.column("text"))[1]))
-            yield pa.record_batch([part.column("doc_id"), part.column("content"), sizes, bands], ["doc_id", "content", "size", "bands"])
+            weights = pa.array(np.bincount(row, minlength=part.num_rows))
+            yield pa.record_batch([part.column("doc_id"), part.column("content"), sizes, weights, bands], ["doc_id", "content", "size", "weight", "bands"])
 
 
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -114,7 +116,7 @@ def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 def _similar(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in in_slices(batch):
+        for part in in_slices(batch, size=SLICE_BYTES):
             keep = similarity(part.column("text"), part.column("other_text")) >= threshold
             yield part.select(["high", "low"]).filter(pa.array(keep))
 
@@ -183,26 +185,36 @@ def group_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     columns other than ``doc_id`` and ``text`` are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-    signed = materialize(docs.mapInArrow(_sign, "doc_id long, content long, size long, bands array<long>"))
-    texts = signed.where(F.size("bands") > 0).groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    signed = materialize(docs.mapInArrow(_sign, "doc_id long, content long, size long, weight long, bands array<long>"))
+    texts = signed.where(F.size("bands") > 0).groupBy("content").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("size", "weight", "bands")))
     banded = texts.select("content", "size", F.explode("bands").alias("band"))
     shared = materialize(banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
     met = shared.join(shared.groupBy("content").agg(F.sum("n").alias("met")), "content")
     ends = met.groupBy("band").agg(F.max_by("content", F.struct("met", "content")).alias("first"), F.min_by("content", F.struct("met", "content")).alias("last"))
-    pairs = materialize(
+    pairs = (
         shared.join(ends, "band")
         .select("content", F.explode(F.when(F.col("n") == 3, F.array("first", "last")).otherwise(F.array("first"))).alias("end"))
         .select(F.greatest("content", "end").alias("high"), F.least("content", "end").alias("low"))
         .where("high > low")
         .distinct()
     )
-    asked = shared.select("content").distinct()
-    shown = docs.join(texts.join(asked, "content").select("content", "doc_id"), ["content", "doc_id"]).dropDuplicates(["content"]).select("content", "text")
-    sides = pairs.join(shown.toDF("high", "text"), "high").join(shown.toDF("low", "other_text"), "low")
+    # Texts share no more shingles than the smaller one has, so their numbers alone rule out most pairs.
+    weights = texts.select("content", "weight")
+    pairs = pairs.join(weights.toDF("high", "weight"), "high").join(weights.toDF("low", "other_weight"), "low")
+    pairs = materialize(pairs.where(F.least("weight", "other_weight") / F.greatest("weight", "other_weight") >= threshold).select("high", "low"))
+
+    def shown(asked: DataFrame) -> DataFrame:
+        """``(content, text)`` of the asked contents, each once."""
+        ids = texts.join(asked.distinct(), "content").select("content", "doc_id")
+        return docs.join(ids, ["content", "doc_id"]).dropDuplicates(["content"]).select("content", "text")
+
+    compared = shown(pairs.select(F.explode(F.array("high", "low")).alias("content")))
+    sides = pairs.join(compared.toDF("high", "text"), "high").join(compared.toDF("low", "other_text"), "low")
     links = connect(sides.mapInArrow(lambda batches: _similar(batches, threshold), "high long, low long"))
     members = shared.where("n > 3").join(links.toDF("content", "root"), "content", "left").withColumn("root", F.coalesce("root", "content"))
     apart = members.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("band")
-    blocks = _in_blocks(materialize(members.join(apart, "band").select("band", "content", "size"))).join(shown, "content")
+    members = materialize(members.join(apart, "band").select("band", "content", "size"))
+    blocks = _in_blocks(members).join(shown(members.select("content")), "content")
     more = materialize(blocks.groupBy("band", "one", "two").applyInArrow(lambda texts: _link_block(texts, threshold), "high long, low long"))
     links = connect(links.union(more)) if more.take(1) else links
     roots = signed.select("doc_id", "content", (F.size("bands") > 0).alias("has_words")).join(links.toDF("content", "root"), "content", "left")
