@@ -125,12 +125,10 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     filed = materialize(index_words(words, frequent_grams(words)))
     # A word of the same length has a common gram at the same place, one that is longer by a letter there or one place on.
-    places = F.array(*(F.struct(F.lit(longer).alias("longer"), F.lit(later).alias("later")) for longer, later in ((0, 0), (1, 0), (1, 1))))
-    asked = filed.withColumn("p", F.explode(places)).select(
-        F.col("word").alias("other"), "gram", (F.col("at") + F.col("p.later")).alias("at"), (F.col("size") + F.col("p.longer")).alias("size")
-    )
-    once = (F.length("other") < F.col("size")) | (F.col("other") < F.col("word"))
-    pairs = filed.join(asked, ["gram", "at", "size"]).where(once & (F.levenshtein("word", "other", 1) == 1)).select("word", "other").distinct()
+    keys = [F.xxhash64("gram", F.col("at") + later, F.col("size") + longer) for longer, later in ((0, 0), (1, 0), (1, 1))]
+    asked = filed.select(F.col("word").alias("other"), F.explode(F.array(*keys)).alias("key"))
+    once = (F.length("other") < F.length("word")) | (F.col("other") < F.col("word"))
+    pairs = filed.select("word", keys[0].alias("key")).join(asked, "key").where(once & (F.levenshtein("word", "other", 1) == 1)).select("word", "other").distinct()
     pairs = materialize(pairs)
     return pairs.union(pairs.select("other", "word"))
 
