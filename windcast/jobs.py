@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from windcast import session as sess
 from windcast.models import zones as zone_models
-from windcast.models.network import fit_networks
+from windcast.models.backtest import backtest
+from windcast.models.network import evaluate, save_networks, train_networks
 from windcast.plans import forecasts as fc
 from windcast.plans import analysis, ingest, landing, market, monthly, serving, training
 from windcast.schemas import MARKET_DATASETS, WIND_SPEEDS
@@ -402,46 +403,56 @@ def cross_validate_zones(spark, data_dir, seed: int = SEED):
     return zone_models.cross_validate_zones(_checkpointed_matrix(spark, data_dir), seed)
 
 
+def backtest_zone_models(spark, data_dir, first_start: dt.datetime = dt.datetime(2020, 4, 1), days: int = 7):
+    return backtest(training.feature_vectors(_checkpointed_matrix(spark, data_dir)), first_start, days)
+
+
 def _network_data(spark, data_dir, seed):
+    """Scaled rows of all zones: fold 0 of the training rows validates, the others fit."""
     matrix = _checkpointed_matrix(spark, data_dir)
     rows, stats, data = zone_models.prepare(matrix, seed)
-    size = F.floor(F.col("n_train") / 5)
-    part = F.when(~F.col("train"), "test").when(F.col("_rank") < size, "val").otherwise("fit")
-    return data.select("zone", "timestamp", "fv", F.col("label").alias("y"), part.alias("part")).checkpoint()
-
-
-def _network_run(spark, data_dir, seed, epochs=60):
-    data = _network_data(spark, data_dir, seed)
-    scale = {r["zone"]: (r["m"], r["s"]) for r in data.where(F.col("part") == "fit").groupBy("zone")
-             .agg(F.avg("y").alias("m"), F.stddev_pop("y").alias("s")).collect()}
-    scaled = data
-    for z, (m, s) in scale.items():
-        scaled = scaled.withColumn("y", F.when(F.col("zone") == z, (F.col("y") - m) / (s or 1.0)).otherwise(F.col("y")))
-    best, ctl = fit_networks(scaled, epochs=epochs, seed=seed)
-    return data, scale, best, ctl
-
-
-def fit_network(spark, data_dir, seed: int = SEED, epochs: int = 60):
-    """Per zone: checks run, best epoch and validation loss, held-out errors and the mean baseline."""
-    from windcast.models.network import evaluate
-
-    data, scale, best, ctl = _network_run(spark, data_dir, seed, epochs)
-    scores = evaluate(data, best, scale, "test")
-    out = []
-    for z in sorted(best):
-        n, mse, mae, base = scores.get(z, (0, None, None, None))
-        best_loss = float(ctl[z].best) if ctl[z].best_epoch > 0 else None
-        out.append((z, len(ctl[z].history), ctl[z].best_epoch, best_loss, mse, mae, base))
-    return spark.createDataFrame(out, "zone string, checks int, best_epoch int, best_val_loss double, "
-                                      "test_mse double, test_mae double, baseline_mse double")
-
-
-def select_checkpoint(spark, data_dir, seed: int = SEED, epochs: int = 60):
-    _data, _scale, _best, ctl = _network_run(spark, data_dir, seed, epochs)
-    rows = [(z, e, float(v), float(r), bool(i), bool(s), ctl[z].best_epoch)
-            for z in sorted(ctl) for (e, v, r, i, s) in ctl[z].history]
-    return spark.createDataFrame(rows, "zone string, epoch int, val_loss double, learning_rate double, "
-                                       "improved boolean, stopped boolean, best_epoch int")
+    part = F.when(~F.col("train"), "test").when(F.col("_rank") < F.floor(F.col("n_train") / zone_models.FOLDS), "val").otherwise("fit")
+    data = data.select("zone", F.col("_rank").alias("row"), "fv", F.col("label").alias("y"), part.alias("part")).checkpoint()
+    return data, [r[0] for r in stats.select("feature").distinct().orderBy("feature").collect()]
+
+
+def _mean_errors(data) -> DataFrame:
+    """Per zone, the mean squared error on test rows of predicting the mean target of all training rows."""
+    means = data.where("part <> 'test'").groupBy("zone").agg(F.avg("y").alias("mean"))
+    return data.where("part = 'test'").join(means, "zone").groupBy("zone").agg(F.avg((F.col("y") - F.col("mean")) ** 2).alias("baseline_mse"))
+
+
+def train_zone_networks(spark, data_dir, seed: int = SEED, max_epochs: int = 500, training_path: str | None = None, **network):
+    """Every check of each zone's network training, to its early stop.
+
+    ``training_path`` is a lasting folder: training found there goes on from its last check. It holds
+    the training states and, once all zones have ended, their best networks with the feature order.
+    """
+    root = training_path or sess.work_dir(spark, "train_zone_networks")
+    data, features = _network_data(spark, data_dir, seed)
+    checks, states = train_networks(data, max_epochs=max_epochs, seed=seed, state_path=f"{root}/states", **network)
+    save_networks(spark, states, features, f"{root}/networks")
+    return checks.join(_mean_errors(data), "zone")
+
+
+def fit_network(spark, data_dir, seed: int = SEED, shards: int = 4):
+    """Held-out errors of each zone's best network, trained on several shards of the rows at once, next to the mean's."""
+    data, _features = _network_data(spark, data_dir, seed)
+    checks, states = train_networks(data, shards=shards, seed=seed)
+    errors = evaluate(data.where("part = 'test'"), {z: (s.best, s.mean, s.std) for z, s in states.items()})
+    rows = [(z, s.control.best_epoch, s.control.best, *errors.get((z, "test"), (None, None))) for z, s in sorted(states.items())]
+    best = spark.createDataFrame(rows, "zone string, best_epoch int, best_val_mse double, test_mse double, test_mae double")
+    return checks.groupBy("zone").agg(F.count("*").cast("int").alias("checks")).join(best, "zone").join(_mean_errors(data), "zone")
+
+
+def select_checkpoint(spark, data_dir, seed: int = SEED):
+    """The check whose network each zone keeps, and why its training ended there."""
+    checks = train_zone_networks(spark, data_dir, seed)
+    ends = checks.groupBy("zone").agg(
+        F.max(F.when(F.col("saved"), F.struct("epoch", "val_mse", "test_mse"))).alias("kept"),
+        F.max("epoch").alias("last_epoch"), F.count_distinct("rate").cast("int").alias("rates_used"), F.min("rate").alias("last_rate"))
+    return ends.select("zone", F.col("kept.epoch").alias("best_epoch"), F.col("kept.val_mse").alias("val_mse"), F.col("kept.test_mse").alias("test_mse"),
+                       "last_epoch", "rates_used", "last_rate")
 
 
 # ---------------------------------------------------------------------------

@@ -31,7 +31,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def has_data(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -106,7 +106,7 @@ class ForecastTable:
     def manifest(self) -> dict[str, tuple]:
         """Run id -> (run time, state), latest record per run."""
         mpath = f"{self.path}/{self.MANIFEST}"
-        if not _has_data(self.spark, mpath):
+        if not has_data(self.spark, mpath):
             return self._bootstrap_manifest()
         rows = self.spark.read.schema(self._MANIFEST_SCHEMA).parquet(mpath).collect()
         latest: dict[str, tuple] = {}
@@ -222,7 +222,7 @@ class ForecastTable:
         current = self.read_with_run(runs)
         current.where(keep).write.mode("overwrite").partitionBy(RUN_PARTITION).parquet(staging)
         staged = self.spark.read.schema(self.stored_schema).option("basePath", staging).parquet(staging) \
-            if _has_data(self.spark, staging) else self.spark.createDataFrame([], self.stored_schema)
+            if has_data(self.spark, staging) else self.spark.createDataFrame([], self.stored_schema)
         survivors = {r[0] for r in staged.select(RUN_PARTITION).distinct().collect()}
         if survivors:
             overwrite_partitions(staged, self.path, [RUN_PARTITION])
@@ -244,7 +244,7 @@ class MonthTable:
         self.schema = schema
 
     def exists(self) -> bool:
-        return _has_data(self.spark, self.path)
+        return has_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
         if not self.exists():
