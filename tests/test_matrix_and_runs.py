@@ -10,7 +10,10 @@ from windcast.functions import physics
 from windcast.operators.joins import newest_run, of_run
 from windcast.operators.reshape import matrix_lines
 from windcast.sources.archives import decode_archives
+from windcast.plans.ingest import ingest_forecast_runs
 from windcast.schemas import PLACEMARKS, TIME_STEPS
+from windcast.sources.sinks import ForecastTable
+from windcast.streaming.forecast_stream import load_batch
 
 
 def test_matrix_lines_fill_missing_values(spark):
@@ -53,3 +56,19 @@ def test_archives_in_public_spelling(spark):
     steps = [{"file_name": mark["file_name"], "received_at": at, "step_no": i, "time_step": f"2020-05-06T1{i}:00:00.000Z"} for i in (1, 2)]
     rows = decode_archives(marks, spark.createDataFrame([tuple(s[f.name] for f in TIME_STEPS) for s in steps], TIME_STEPS)).orderBy("forecast_timestamp").collect()
     assert [(r["pppp"], r["td"], r["ff"]) for r in rows] == [(101325.0, 283.15, 5.0), (None, 284.15, 6.0)]
+
+
+def test_stream_follows_later_deliveries(spark, scratch):
+    """A run delivered again with other values ends up as a batch ingest of both deliveries loads it."""
+    steps = spark.createDataFrame([("MOSMIX_S_2021020300_240.kmz", 1, "2021-02-03T01:00:00.000Z")], TIME_STEPS)
+
+    def delivery(hour, ff):
+        return spark.createDataFrame([("MOSMIX_S_2021020300_240.kmz", dt.datetime(2021, 2, 3, hour), "K1", "8.0,54.0,3.0", ["FF"], [ff])], PLACEMARKS)
+
+    table = ForecastTable(spark, f"{scratch}/streamed")
+    first, second = delivery(1, "1.00"), delivery(2, "2.00")
+    for batch, runs, ff in ((first, 1, 1.0), (second, 1, 2.0), (first, 0, 2.0), (second, 0, 2.0)):
+        assert len(load_batch(batch, steps, table, f"{scratch}/staging")) == runs
+        assert [r["ff"] for r in table.read().collect()] == [ff]
+    batch = ingest_forecast_runs(spark, first.union(second), steps, ForecastTable(spark, f"{scratch}/ingested"), f"{scratch}/stations", f"{scratch}/st")
+    assert batch.exceptAll(table.read()).count() == 0 and batch.count() == 1

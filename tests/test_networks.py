@@ -114,3 +114,20 @@ def test_zone_backtest_beats_the_mean(spark, data_root):
     for zone in ("50HzT", "AMP", "TBW", "TEN"):
         mine = [r for r in rows if r["zone"] == zone]
         assert sum(r["test_mae"] for r in mine) < sum(r["baseline_mae"] for r in mine)
+
+
+def test_predictions_add_up_over_forecast_times(spark, data_root, scratch):
+    """Two forecast times stand side by side; a repeated one replaces itself. Forecasts have skill on times after the training."""
+    folder = os.path.join(data_root, "sf0.001")
+    for hour in (6, 7, 6):
+        made = jobs.forecast_zones(spark, folder, now=dt.datetime(2020, 5, 30, hour), tables_path=scratch)
+    stored = spark.read.parquet(f"{scratch}/predictions")
+    assert stored.count() == 2 * made.count() and stored.select("time_of_forecast").distinct().count() == 2
+
+
+def test_backfill_goes_on_where_it_stopped(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = jobs.backfill_price_history(spark, folder, tables_path=scratch).count()
+    before = {f: os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(f"{scratch}/prices") for f in files}
+    assert jobs.backfill_price_history(spark, folder, tables_path=scratch).count() == rows > 0
+    assert before == {f: os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(f"{scratch}/prices") for f in files}

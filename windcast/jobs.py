@@ -22,7 +22,7 @@ from windcast.plans import forecasts as fc
 from windcast.plans import analysis, ingest, landing, market, monthly, serving, training
 from windcast.schemas import MARKET_DATASETS, WIND_SPEEDS
 from windcast.sources.archives import decode_archives
-from windcast.sources.sinks import ForecastTable, MonthTable, export_csv
+from windcast.sources.sinks import ForecastTable, MonthTable, export_csv, overwrite_partitions
 from windcast.sources.tables import Tables
 
 DEFAULT_NOW = dt.datetime(2020, 5, 30, 7, 10)
@@ -327,24 +327,25 @@ def load_market_files(spark, data_dir, tables_path: str | None = None):
     return landing.load_market_files(t.market_files, tables)
 
 
-def _backfill_job(spark, data_dir, table_name, dataset):
+def _backfill_job(spark, data_dir, table_name, dataset, tables_path):
+    """Months finished in an earlier call with the same ``tables_path`` are not loaded again."""
     t = _tables(spark, data_dir)
-    root = sess.work_dir(spark, f"backfill_{dataset}")
+    root = tables_path or sess.work_dir(spark, f"backfill_{dataset}")
     table = MonthTable(spark, f"{root}/{dataset}", MARKET_DATASETS[dataset]["schema"])
     progress = monthly.MonthProgress(spark, f"{root}/_{dataset}_months_done")
     return monthly.backfill(getattr(t, table_name), table, progress)
 
 
-def backfill_generation_history(spark, data_dir):
-    return _backfill_job(spark, data_dir, "market_generation", "generation")
+def backfill_generation_history(spark, data_dir, tables_path: str | None = None):
+    return _backfill_job(spark, data_dir, "market_generation", "generation", tables_path)
 
 
-def backfill_wind_solar_history(spark, data_dir):
-    return _backfill_job(spark, data_dir, "market_wind_solar", "wind_solar")
+def backfill_wind_solar_history(spark, data_dir, tables_path: str | None = None):
+    return _backfill_job(spark, data_dir, "market_wind_solar", "wind_solar", tables_path)
 
 
-def backfill_price_history(spark, data_dir):
-    return _backfill_job(spark, data_dir, "market_prices", "prices")
+def backfill_price_history(spark, data_dir, tables_path: str | None = None):
+    return _backfill_job(spark, data_dir, "market_prices", "prices", tables_path)
 
 
 # ---------------------------------------------------------------------------
@@ -466,7 +467,11 @@ def serving_features(spark, data_dir, seed: int = SEED):
     return serving.serving_features(grid, stats)
 
 
-def forecast_zones(spark, data_dir, now: dt.datetime = DEFAULT_FORECAST_TIME, seed: int = SEED):
+def forecast_zones(spark, data_dir, now: dt.datetime = DEFAULT_FORECAST_TIME, seed: int = SEED, tables_path: str | None = None):
+    """The zone forecasts of ``now``, added to the predictions table below ``tables_path``.
+
+    The table is partitioned by the time of forecast, so a repeated call replaces its own rows only.
+    """
     t = _tables(spark, data_dir)
     matrix = _checkpointed_matrix(spark, data_dir)
     root = sess.work_dir(spark, "forecast_zones")
@@ -477,7 +482,8 @@ def forecast_zones(spark, data_dir, now: dt.datetime = DEFAULT_FORECAST_TIME, se
     grid = serving.serving_vw_grid(t.forecast_values, t.german_stations)
     features = serving.serving_features(grid, stats)
     result = serving.forecast_zones(features, models, now).checkpoint()
-    result.write.mode("append").parquet(f"{root}/predictions")
+    issued = result.withColumn("issued", F.date_format("time_of_forecast", "yyyyMMddHHmmss"))
+    overwrite_partitions(issued, f"{tables_path or root}/predictions", ["issued"])
     export_csv(result.orderBy("forecast_timestamp"), f"{root}/predictions_csv", header=False, null_value="-")
     return result
 
@@ -485,6 +491,7 @@ def forecast_zones(spark, data_dir, now: dt.datetime = DEFAULT_FORECAST_TIME, se
 def forecast_zone_errors(spark, data_dir, now: dt.datetime = DEFAULT_FORECAST_TIME, seed: int = SEED):
     """How good the zone forecasts are where actual generation is known.
 
+    The models are trained on the time before the first forecast hour only.
     Per zone, over forecast quarter hours with an actual value: rows, mean
     absolute error of the model, mean absolute error of predicting the
     training target mean, and the skill 1 - mae / baseline_mae.
@@ -492,7 +499,7 @@ def forecast_zone_errors(spark, data_dir, now: dt.datetime = DEFAULT_FORECAST_TI
     from windcast.schemas import ZONES
 
     t = _tables(spark, data_dir)
-    matrix = _checkpointed_matrix(spark, data_dir)
+    matrix = _checkpointed_matrix(spark, data_dir).where(F.col("timestamp") <= fc.ntz(fc.HISTORY_AFTER))
     _metrics, stats, models = zone_models.train_zone_models(matrix, seed)
     rows = zone_models.assign_split(matrix, seed)
     means = {r["zone"]: r["m"] for r in rows.where("train").groupBy("zone").agg(F.avg("label").alias("m")).collect()}

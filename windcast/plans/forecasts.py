@@ -22,6 +22,9 @@ from windcast.operators.joins import newest_run, of_run, restrict_stations
 KEYS = ["forecast_timestamp", "time_of_prediction", "stationid"]
 USED = ["pppp", "ttt", "td", "ff", "dd"]
 
+#: Serving uses next-hour forecasts valid after this time.
+HISTORY_AFTER = dt.datetime(2020, 5, 10)
+
 
 def _clean(forecasts: DataFrame, cols=USED) -> DataFrame:
     """Keys plus the used elements with NaN as null, exact repeats once."""
@@ -142,7 +145,7 @@ def direction_sectors(forecasts: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def serving_timeline(forecasts: DataFrame, stations: DataFrame,
-                     history_after: dt.datetime = dt.datetime(2020, 5, 10),
+                     history_after: dt.datetime = HISTORY_AFTER,
                      run: dt.datetime | None = None) -> DataFrame:
     """Next-hour history after a cutoff, plus the whole newest run, with serving wind power.
 

@@ -101,7 +101,7 @@ class ForecastTable:
 
     # -- manifest -------------------------------------------------------------
 
-    _MANIFEST_SCHEMA = "run string, run_time timestamp_ntz, state string, version long"
+    _MANIFEST_SCHEMA = "run string, run_time timestamp_ntz, state string, version long, received_at timestamp_ntz"
 
     def manifest(self) -> dict[str, tuple]:
         """Run id -> (run time, state), latest record per run."""
@@ -131,13 +131,24 @@ class ForecastTable:
             self.record({r: v[1] for r, v in runs.items()}, {r: v[0] for r, v in runs.items()})
         return runs
 
-    def record(self, states: dict[str, str], times: dict[str, dt.datetime] | None = None) -> None:
-        """Append manifest records (run id -> state)."""
+    def deliveries(self) -> DataFrame:
+        """``(time_of_prediction, stored_at)``: stored runs with the arrival of the delivery they hold, null if unknown."""
+        mpath = f"{self.path}/{self.MANIFEST}"
+        if not self.stored_runs():
+            return self.spark.createDataFrame([], "time_of_prediction timestamp_ntz, stored_at timestamp_ntz")
+        records = self.spark.read.schema(self._MANIFEST_SCHEMA).parquet(mpath)
+        latest = records.groupBy("run").agg(F.max_by("run_time", "version").alias("time_of_prediction"), F.max_by("state", "version").alias("state"),
+                                            F.max("received_at").alias("stored_at"))
+        return latest.where(F.col("state") != self.EMPTY).select("time_of_prediction", "stored_at")
+
+    def record(self, states: dict[str, str], times: dict[str, dt.datetime] | None = None,
+               received: dict[str, dt.datetime] | None = None) -> None:
+        """Append manifest records (run id -> state), with the arrival of the delivery for newly written runs."""
         if not states:
             return
         known = {} if times is not None else self.manifest()
         version = time.time_ns()
-        rows = [(r, (times or {}).get(r) or known.get(r, (None,))[0], st, version) for r, st in states.items()]
+        rows = [(r, (times or {}).get(r) or known.get(r, (None,))[0], st, version, (received or {}).get(r)) for r, st in states.items()]
         self.spark.createDataFrame(rows, self._MANIFEST_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.path}/{self.MANIFEST}")
 
@@ -181,7 +192,8 @@ class ForecastTable:
         return self.spark.createDataFrame([(t.isoformat(sep=" "),) for t in times], "t string") \
             .select(F.to_timestamp_ntz("t").alias("time_of_prediction"))
 
-    def write_runs(self, rows: DataFrame, runs: dict[str, dt.datetime] | None = None) -> None:
+    def write_runs(self, rows: DataFrame, runs: dict[str, dt.datetime] | None = None,
+                   received: dict[str, dt.datetime] | None = None) -> None:
         """Append whole runs; a run already stored is replaced, so retries are idempotent.
 
         A very large run is always split over several tasks; many small runs
@@ -209,7 +221,7 @@ class ForecastTable:
             # staging and per-partition moves.
             ranged.write.mode("append").partitionBy(RUN_PARTITION).parquet(self.path)
         self._cached = None
-        self.record({r: self.UNCHECKED for r in runs}, runs)
+        self.record({r: self.UNCHECKED for r in runs}, runs, received)
 
     def rewrite_runs(self, keep, runs: list[str], staging: str) -> list[str]:
         """Keep only rows satisfying ``keep`` (a Column) in the given run partitions.

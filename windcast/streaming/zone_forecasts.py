@@ -2,8 +2,7 @@
 
 The zone models are trained once; every run the forecast stream loads is
 scored right after it is written (while it still holds its whole horizon):
-its serving matrix is next-hour history before the run plus the run itself,
-scaled with the zones' training statistics.  Forecasts are stamped with the
+its serving matrix is next-hour history plus the run itself, scaled with the zones' training statistics.  Forecasts are stamped with the
 run time and written to a predictions table partitioned by run, so a
 replayed batch replaces, never duplicates, its forecasts.
 """
@@ -15,18 +14,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windcast.plans.forecasts import HISTORY_AFTER
 from windcast.plans.serving import forecast_zones, serving_features, serving_vw_grid
 from windcast.sources.sinks import ForecastTable, overwrite_partitions
 
-HISTORY = dt.timedelta(days=20)
-
 
 def score_runs(table: ForecastTable, stations: DataFrame, models: dict, stats: DataFrame,
-               runs: dict[str, dt.datetime], predictions_path: str, history: dt.timedelta = HISTORY) -> None:
+               runs: dict[str, dt.datetime], predictions_path: str, history_after: dt.datetime = HISTORY_AFTER) -> None:
     """Score the given runs of the forecast table and replace their forecasts."""
     forecasts = table.read()
     for rid, rtime in sorted(runs.items()):
-        grid = serving_vw_grid(forecasts, stations, history_after=rtime - history, run=rtime)
+        grid = serving_vw_grid(forecasts, stations, history_after=history_after, run=rtime)
         scored = forecast_zones(serving_features(grid, stats), models, now=rtime).withColumn("run", F.lit(rid))
         overwrite_partitions(scored, predictions_path, ["run"])
 
