@@ -22,7 +22,6 @@ from windcast.llm.words import in_slices
 from windcast.session import materialize
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-ASCII_LOWER = {upper: upper + 32 for upper in range(65, 91)}
 SHORTEST_GRAM, LONGEST_GRAM = 2, 5
 DICTIONARY_SIZE = 200_000
 KEPT_WORDS = 200_000
@@ -31,6 +30,11 @@ START, END = "\x02", "\x03"  # stand around each word, so that its first and las
 KEYS = "word string, gram string, at int, size int"
 
 
+def letter_runs(text: str | None) -> list[str]:
+    """Runs of the letters A to Z and U+00C0 to U+00FF, with A to Z in lower case."""
+    return LETTERS.findall((text or "").encode().lower().decode())
+
+
 def count_words(docs: DataFrame, least_length: int = 5, least_count: int = 3) -> DataFrame:
     """``(word, n)``: words of ``docs (text)`` in lower case with at least so many letters and occurrences.
 
@@ -49,7 +53,7 @@ def count_words(docs: DataFrame, least_length: int = 5, least_count: int = 3) ->
         for batch in batches:
             for part in in_slices(batch):
                 for text in part.column("text").to_pylist():
-                    total.update(LETTERS.findall((text or "").translate(ASCII_LOWER)))
+                    total.update(letter_runs(text))
                 if len(total) > KEPT_WORDS:
                     yield rows()
         yield rows()
