@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -18,7 +19,7 @@ from windcast.llm.language import fit_languages, identify_language
 from windcast.llm.lines import close_lines, drop_repeated_lines
 from windcast.llm.near_duplicates import close_texts, group_near_duplicates, keep_one_of_each, similarity
 from windcast.llm.packing import choose_cuts, pack_documents
-from windcast.llm.pages import extract_main_text
+from windcast.llm.pages import cut_blocks, extract_main_text
 from windcast.llm.quality import judge_quality
 from windcast.llm.repeats import COVER, PERIOD, removal_digests, remove_repeats
 from windcast.llm.surrogates import Surrogates, replace_personal_data
@@ -302,6 +303,30 @@ def test_page_texts(spark):
     assert {r["page_id"]: r["text"] for r in found} == {1: "Big & small One twothree four five", 2: prose(1, 20, 10**6), 3: prose(2, 20, 10**6), 4: "", 5: "", 6: "cut off"}
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<article><p>One</p>Two</article>", "One Two"),
+        ('<article><p class="advert">Buy now</p><p>Text</p>', "Text"),
+        ('<article><header class="entry-header"><h1>Title</h1></header><p>Text</article>', "Title Text"),
+        ('<div class="layout with-sidebar"><article><p>Text</p></article><aside>Other</aside></div>', "Text"),
+        ('<article><p>See <a href="x"">this</a> page</p></article>', "See this page"),
+        ('<article><div class="related-work">Earlier studies</div><div class="related-posts">More</div></article>', "Earlier studies"),
+        ('<article>Text</article><div class="comments"><article>Nice</article></div>', "Text"),
+        ('<article><p title="a > b">Text</p><p>more<br/>lines</article>', "Text more lines"),
+    ],
+)
+def test_article_blocks(html, text):
+    assert " ".join(cut_blocks(html)[0]) == text
+
+
+def test_broken_pages_take_seconds():
+    start = time.process_time()
+    for html in ("<b<" * 300_000, "<div>" * 100_000 + "</p>" * 100_000, '<a href="' * 100_000, "<div><i></div2>" * 60_000, "<!--" * 200_000):
+        cut_blocks(html)
+    assert time.process_time() - start < 30
+
+
 def test_names_keep_apart_over_all_documents():
     """60,000 made-up surnames, each in a document of its own and again beside another."""
     cipher, draw = Surrogates("secret"), random.Random(12)

@@ -9,6 +9,7 @@ of a host, however many it has, and pages of equal words count as one, so copies
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import numpy as np
@@ -20,22 +21,32 @@ from pyspark.sql import functions as F
 from windcast.llm.words import Hasher, in_slices, mix, text_bytes, word_spans
 from windcast.session import materialize
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I | re.S)
+#: Quotes count only around an attribute's value; a tag that never ends reaches to the end of the page.
+TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)",
+    re.I | re.S,
+)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(["article", "main"])
 ASIDE = frozenset("nav header footer aside form menu button select dialog head".split())
 #: Words in class, id or role attributes that mark what is not part of the article.
-ASIDE_NAMES = re.compile(r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|contentinfo|footer|header|menu|nav\w*|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b", re.I)
+ASIDE_NAMES = re.compile(r"\b(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|contentinfo|footer|header|menu|nav\w*|newsletter|notice|popup|promo|related(?:[-_]?(?:articles?|content|items?|links?|news|pages?|posts?|stories))?(?![\w-])|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
-def cut_blocks(html: str) -> tuple[list[str], list[str]]:
-    """Texts of the blocks inside the article, and of those that no markup settles."""
+def cut_blocks(html: str, names_around: bool = True) -> tuple[list[str], list[str]]:
+    """Texts of the blocks inside the article, and of those that no markup settles.
+
+    What contains the article is not aside from it: if all articles of a page stand in elements named
+    like a sidebar or menu, the names around articles don't count.
+    """
     inside: list[str] = []
     unsettled: list[str] = []
     stack: list[tuple[str, bool, bool]] = [("", False, False)]  # element, in the article, aside from it
-    at, run = 0, []
+    opened: Counter[str] = Counter()
+    at, run, hidden = 0, [], False
 
     def close() -> None:
         words = " ".join(unescape("".join(run)).split())
@@ -43,30 +54,45 @@ def cut_blocks(html: str) -> tuple[list[str], list[str]]:
         if words and not stack[-1][2]:
             (inside if stack[-1][1] else unsettled).append(words)
 
+    def leave(name: str) -> None:
+        while True:
+            last = stack.pop()[0]
+            opened[last] -= 1
+            if last == name:
+                return
+
     for tag in TAG.finditer(html):
         run.append(html[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
-        if not name or name in INLINE and not (tag[2] or ASIDE_NAMES.search(" ".join(map("".join, NAMED.findall(tag[4]))))):
+        if not name:
             continue
         if tag[2]:
             if name in INLINE and name != stack[-1][0]:
                 continue
-            if any(name == open_name for open_name, _, _ in stack[1:]):
+            if opened[name]:
+                close()
+                leave(name)
+            elif name == "p":
                 close()
-                while stack.pop()[0] != name:
-                    pass
+            continue
+        names = " ".join(map("".join, NAMED.findall(tag[4])))
+        if name in INLINE and not ASIDE_NAMES.search(names):
             continue
         close()
-        if name in VOID or name == "p":
+        if stack[-1][0] == "p" and name not in INLINE:
+            leave("p")  # no block stands inside a paragraph
+        if name in VOID:
             continue
         _, main, aside = stack[-1]
-        names = " ".join(map("".join, NAMED.findall(tag[4])))
-        apart = name in ASIDE and not (name == "header" and main) or name not in MAIN | {"html", "body"} and bool(ASIDE_NAMES.search(names))
-        stack.append((name, main or name in MAIN or "main" in names.lower().split(), aside or apart))
+        own_header = name == "header" and main
+        named = (main or names_around) and not own_header and name not in MAIN | {"html", "body"} and bool(ASIDE_NAMES.search(names))
+        hidden |= name in MAIN and aside
+        stack.append((name, main or name in MAIN or "main" in names.lower().split(), aside or named or name in ASIDE and not own_header))
+        opened[name] += 1
     run.append(html[at:])
     close()
-    return inside, unsettled
+    return cut_blocks(html, False) if hidden and names_around and not inside else (inside, unsettled)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
