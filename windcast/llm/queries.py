@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +81,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with surrogates for personal data and secrets."""
-    return replace_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"), key="windcast")
+    """Each document with surrogates for personal data and secrets.
+
+    The session's ``spark.windcast.surrogates.secret`` is the key. Without it one is drawn and forgotten, so
+    that nobody can undo the surrogates, but those of another run differ.
+    """
+    key = spark.conf.get("spark.windcast.surrogates.secret", None) or secrets.token_hex(32)
+    return replace_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
