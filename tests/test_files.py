@@ -124,6 +124,28 @@ def test_archive_stream_loads_runs_and_prunes_older(spark, scratch):
     assert again.count() == 3
 
 
+def test_loaded_archives_are_not_opened(spark, scratch):
+    landing = os.path.join(scratch, "landing [new]")
+    os.makedirs(landing)
+    table = ForecastTable(spark, os.path.join(scratch, "forecasts"))
+    stations = os.path.join(scratch, "stations")
+
+    def ingest_waiting():
+        placemarks, steps = read_archives(spark, landing.replace("[", "\\["), loaded=table.loaded_runs())
+        rows = ingest.ingest_forecast_runs(spark, placemarks, steps, table, stations, os.path.join(scratch, "staging"))
+        return placemarks.count(), rows.select("time_of_prediction").distinct().count()
+
+    _write_kmz(landing, "2021030110", ["2021-03-01T11:00:00.000Z", "2021-03-01T12:00:00.000Z"])
+    assert ingest_waiting() == (1, 1)
+    # Whoever opened the loaded archive now would fail: it is no zip file any more.
+    with open(os.path.join(landing, "MOSMIX_S_2021030110_240.kmz"), "wb") as broken:
+        broken.write(b"made up for the test")
+    assert ingest_waiting() == (0, 1)
+    assert spark.read.parquet(stations).count() == 1
+    _write_kmz(landing, "2021030111", ["2021-03-01T12:00:00.000Z", "2021-03-01T13:00:00.000Z"])
+    assert ingest_waiting() == (1, 2)
+
+
 def test_backfill_resumes_and_never_appends_twice(spark, small_dir, scratch):
     src = spark.read.parquet(f"{small_dir}/market_prices.parquet")
     table = MonthTable(spark, os.path.join(scratch, "prices"), src.schema)

@@ -4,9 +4,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from windcast import jobs
 from windcast.models.network import PlateauController, flatten, init_params, loss_and_grad, unflatten
+from windcast.models.zones import NORMAL_SOLVER_MAX_FEATURES, make_estimator
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,21 @@ def test_zone_forecasts_have_skill(spark, medium_dir):
     assert rows and all(r["n"] > 0 and r["mae"] < r["baseline_mae"] for r in rows)
 
 
+@pytest.mark.parametrize("width", [10, NORMAL_SOLVER_MAX_FEATURES + 1])
+def test_both_solvers_give_the_exact_ridge_solution(spark, width):
+    """The estimator for few and for many stations, fitted to the same strongly correlated features."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 1)) + 0.1 * rng.normal(size=(400, 8))
+    y = x @ rng.normal(size=8) + rng.normal(size=400)
+    rows = spark.createDataFrame([(Vectors.dense(r), float(t)) for r, t in zip(x, y)], StructType([StructField("features", VectorUDT()), StructField("label", DoubleType())]))
+    found = make_estimator("linear", n_features=width).fit(rows).coefficients.toArray()
+    xc, yc = x - x.mean(axis=0), y - y.mean()
+    # The penalty is divided by the label's spread: over n rows in one solver, over n - 1 in the other.
+    spread = y.std(ddof=0 if width <= NORMAL_SOLVER_MAX_FEATURES else 1)
+    exact = np.linalg.solve(xc.T @ xc / 400 + 0.05 / spread * np.eye(8), xc.T @ yc / 400)
+    assert found == pytest.approx(exact, rel=1e-3, abs=1e-4)
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(3)
     params = init_params(5, 4, 2, seed=1)
