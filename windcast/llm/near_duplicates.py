@@ -29,6 +29,7 @@ from windcast.session import materialize
 SHINGLE = 5
 BANDS, ROWS = 24, 4  # two documents at similarity 0.8 share no band once in 300,000 pairs
 SLICE_BYTES = 1 << 20  # text whose shingles are in memory at once
+DART_BYTES = 2048  # what a text counts besides its length, as it throws some 900 darts however short it is
 BLOCK_BYTES = 2 << 20  # text on each side of a comparison of blocks
 LEAST_BYTES = 4096  # what a short text counts at least, as it has a row in the table of similarities too
 FREQUENT = 32  # texts that have a shingle from which it is counted by matrix products
@@ -91,7 +92,7 @@ def signatures(row: np.ndarray, cells: np.ndarray, n_rows: int, size: int) -> np
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in in_slices(batch, size=SLICE_BYTES):
+        for part in in_slices(batch, size=SLICE_BYTES, least=DART_BYTES):
             row, cells = _counted(*shingles(part.column("text")))
             found = signatures(row, cells, part.num_rows, BANDS * ROWS).reshape(-1, BANDS, ROWS)
             keys = np.zeros(found.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)

@@ -93,9 +93,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def in_slices(batch: pa.RecordBatch | pa.Table, column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
-    """Consecutive rows of a batch holding about ``size`` bytes of text each, one row at least."""
+def in_slices(batch: pa.RecordBatch | pa.Table, column: str = "text", size: int = 4 << 20, least: int = 0) -> Iterator[pa.RecordBatch | pa.Table]:
+    """Consecutive rows of a batch holding about ``size`` bytes of text each, one row at least.
+
+    Each row counts ``least`` bytes more than its text, for work that even a short text takes.
+    """
     _, offsets = text_bytes(batch.column(column))
+    offsets = offsets + least * np.arange(len(offsets))
     at = 0
     while at < batch.num_rows:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
