@@ -18,8 +18,10 @@ from windcast import session as sess
 from windcast.models import zones as zone_models
 from windcast.models.backtest import backtest
 from windcast.models.network import evaluate, save_networks, train_networks
+from windcast.models.selection import select_zone_stations as choose_stations
+from windcast.models.skill import fit_weights, forecast_runs, skill_by_lead
 from windcast.plans import forecasts as fc
-from windcast.plans import analysis, ingest, landing, market, monthly, serving, training
+from windcast.plans import analysis, ingest, landing, market, monthly, neighbours, serving, training
 from windcast.schemas import MARKET_DATASETS, WIND_SPEEDS
 from windcast.sources.archives import decode_archives
 from windcast.sources.sinks import ForecastTable, MonthTable, export_csv, overwrite_partitions
@@ -75,6 +77,11 @@ def forecast_error_by_lead(spark, data_dir):
     return analysis.forecast_error_by_lead(_tables(spark, data_dir).forecast_values)
 
 
+def fill_missing_station_wind(spark, data_dir, max_km: float = neighbours.MAX_KM):
+    t = _tables(spark, data_dir)
+    return neighbours.fill_missing_station_wind(t.forecast_values, t.german_stations, t.station_coords, max_km)
+
+
 def latest_run_forecasts(spark, data_dir):
     t = _tables(spark, data_dir)
     return fc.latest_run_forecasts(t.forecast_values, t.german_stations)
@@ -408,6 +415,24 @@ def backtest_zone_models(spark, data_dir, first_start: dt.datetime = dt.datetime
     return backtest(training.feature_vectors(_checkpointed_matrix(spark, data_dir)), first_start, days)
 
 
+def select_zone_stations(spark, data_dir, min_gain: float = 0.01):
+    matrix = _checkpointed_matrix(spark, data_dir)
+    return choose_stations(training.feature_vectors(matrix).checkpoint(), training.feature_order(matrix), min_gain)
+
+
+def zone_forecast_skill_by_lead(spark, data_dir, train_until: dt.datetime = dt.datetime(2020, 4, 13), seed: int = SEED):
+    """Errors per lead of models that know nothing after ``train_until``, over the runs from then on."""
+    t = _tables(spark, data_dir)
+    matrix = _checkpointed_matrix(spark, data_dir).where(F.col("timestamp") < fc.ntz(train_until))
+    weights, constants = fit_weights(matrix, seed)
+    later = t.forecast_values.where(F.col("time_of_prediction") >= fc.ntz(train_until))
+    predicted = forecast_runs(later, t.german_stations, weights, constants)
+    series = [f.select("datetime", "mapcode", value) for f, value in (
+        (market.zone_generation_series(t.market_generation), "actualgenerationoutput"),
+        (market.zone_generation_forecast_series(t.market_wind_solar), "aggregatedgenerationforecast"))]
+    return skill_by_lead(predicted, *series)
+
+
 def _network_data(spark, data_dir, seed):
     """Scaled rows of all zones: fold 0 of the training rows validates, the others fit."""
     matrix = _checkpointed_matrix(spark, data_dir)
