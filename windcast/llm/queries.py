@@ -21,7 +21,14 @@ from windcast.llm.surrogates import replace_personal_data
 from windcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 
+# What Spark sends to a Python worker at once; its own bound is 10,000 rows, whatever their length.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table. Where the session doesn't bound the bytes of batches for Python workers, it does from now on."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
