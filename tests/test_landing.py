@@ -4,6 +4,8 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from windcast.plans.analysis import market_interval_gaps, wind_market_value
 from windcast.plans.landing import load_archive_files, load_market_files
 from windcast.schemas import FILES, GENERATION, MARKET_DATASETS, PRICES
@@ -81,6 +83,12 @@ def test_gaps_at_both_ends_and_across_midnight(spark):
     }
 
 
+def test_gaps_of_hourly_series(spark):
+    at = lambda hour: dt.datetime(2021, 3, 1, hour)
+    rows = generation(spark, [(at(20), "A", 1.0), (at(23), "A", 1.0)]).withColumn("resolutioncode", F.lit("PT60M"))
+    assert [tuple(r)[4:] for r in market_interval_gaps(rows).collect()] == [(at(21), at(22), 2)]
+
+
 def test_market_value_by_hand(spark):
     at = lambda hour, minute=0: dt.datetime(2021, 3, 1, hour, minute)
     energy = generation(spark, [(at(0), "DE_A", 40.0), (at(0, 45), "DE_A", 80.0), (at(1), "DE_A", 40.0), (at(3), "DE_A", 400.0), (at(0), "DE_B", 0.0)])
