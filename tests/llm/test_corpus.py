@@ -334,7 +334,7 @@ def test_names_keep_apart_over_all_documents():
     alone = [cipher.replace(f"Herr {n}")[0] for n in names]
     assert len(set(alone)) == len(names)
     short = [a + b for a in "АБЙЁЬ" for b in "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"]
-    assert len({cipher.name(w, "") for w in short}) == len(short)
+    assert len({cipher.name(w) for w in short}) == len(short)
     beside = [cipher.replace(f"Frau {m}, Herr {n}")[0].split(", ")[1] for m, n in zip(names[1:2000], names)]
     assert beside == alone[:1999]
 
