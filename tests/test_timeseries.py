@@ -23,6 +23,14 @@ def collect(df, col="v"):
     return out
 
 
+def test_tasks_grow_with_the_grid(spark, monkeypatch):
+    monkeypatch.setattr(ts, "TASK_ROWS", 100)
+    grid = grid_of(spark, {f"s{i}": [None] * 99 + [1.0] for i in range(60)}, 25)
+    filled = ts.forward_fill(grid, "s", "v")
+    assert grid.rdd.getNumPartitions() == filled.rdd.getNumPartitions() == 60
+    assert filled.where("v = 1").count() == 60
+
+
 def brute_interpolate(vals, limit):
     return pd.Series(vals, dtype="float64").interpolate(method="linear", limit=limit, limit_area="inside").tolist()
 
