@@ -5,9 +5,11 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from windcast import jobs
+from windcast.models import ridge
 from windcast.models.network import PlateauController, flatten, init_params, loss_and_grad, unflatten
 from windcast.models.zones import NORMAL_SOLVER_MAX_FEATURES, make_estimator
 
@@ -58,6 +60,21 @@ def test_both_solvers_give_the_exact_ridge_solution(spark, width):
     assert found == pytest.approx(exact, rel=1e-3, abs=1e-4)
 
 
+def test_more_features_than_rows(spark, monkeypatch, scratch):
+    """Slices of the features give the exact solution, and the model predicts, is saved and loaded like any other."""
+    monkeypatch.setattr(ridge, "SLICE", 50)
+    rng = np.random.default_rng(6)
+    x, y = rng.normal(2, 1, size=(60, 130)), rng.normal(5, 3, size=60)
+    rows = spark.createDataFrame([(Vectors.dense(r), float(t)) for r, t in zip(x, y)], StructType([StructField("features", VectorUDT()), StructField("label", DoubleType())]))
+    made = make_estimator("linear", n_features=NORMAL_SOLVER_MAX_FEATURES + 1).fit(rows)
+    xc, yc = x - x.mean(axis=0), y - y.mean()
+    exact = np.linalg.solve(xc.T @ xc / 60 + 0.05 / y.std(ddof=1) * np.eye(130), xc.T @ yc / 60)
+    assert made.coefficients.toArray() == pytest.approx(exact, abs=1e-9)
+    made.write().save(f"{scratch}/model")
+    found = [r["prediction"] for r in LinearRegressionModel.load(f"{scratch}/model").transform(rows).collect()]
+    assert found == pytest.approx(xc @ exact + y.mean(), abs=1e-8)
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(3)
     params = init_params(5, 4, 2, seed=1)

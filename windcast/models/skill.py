@@ -19,7 +19,7 @@ def fit_weights(matrix: DataFrame, seed: int = 42) -> tuple[DataFrame, dict[str,
     zone the intercept and the mean target.
     """
     _rows, stats, data = prepare(matrix, seed, train_fraction=1.0)
-    data = data.checkpoint()
+    data = data.drop("fv").checkpoint()
     features = [r[0] for r in stats.select("feature").distinct().orderBy("feature").collect()]
     weights, constants = [], {}
     for zone, mean in data.groupBy("zone").agg(F.avg("label")).collect():
