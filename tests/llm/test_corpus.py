@@ -384,3 +384,9 @@ def test_repeated_runs_equal_brute_force(spark):
             rows.append((len(rows), f"http://h{host}.org/{len(rows)}", " ".join(words)))
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), 5).collect()
     assert {r["page_id"]: (r["text"], r["n_repeated"]) for r in found} == expected
+
+
+def test_settled_pages_are_not_dealt_anew(spark):
+    rows = [(i, f"https://a.example/{i}", f"<article>Text {i}</article>") for i in range(200)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [(r["page_id"], r["text"], r["n_repeated"]) for r in found] == [(i, f"Text {i}", 0) for i in range(200)]

@@ -159,4 +159,7 @@ def extract_main_text(pages: DataFrame, least: int = 8) -> DataFrame:
     runs = materialize(different.mapInArrow(lambda batches: _list_runs(batches, least), "words long, run long"))
     repeated = runs.groupBy("run").count().where("count > 1").select("run")
     found = runs.join(repeated, "run").groupBy("words").agg(F.collect_list("run").alias("runs"))
-    return parsed.join(found, "words", "left").mapInArrow(lambda batches: _settle(batches, least), "page_id long, url string, text string, n_repeated long")
+    # Only pages with unsettled blocks need the runs of others; the texts of all others stay where they are.
+    settled = parsed.where("unsettled = ''").select("page_id", "url", "text", F.lit(0).cast("long").alias("n_repeated"))
+    open_pages = parsed.where("unsettled <> ''").join(found, "words", "left")
+    return settled.union(open_pages.mapInArrow(lambda batches: _settle(batches, least), "page_id long, url string, text string, n_repeated long"))
