@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from windcast import jobs
+from windcast.models import network
 from windcast.models.backtest import RunningRidge, backtest, forecast
 from windcast.models.network import load_networks, predict, train_networks
 
@@ -53,6 +54,26 @@ def test_rates_fall_after_every_fourth_check_without_progress(spark, rows):
         rate *= 0.25 if waits and waits % 4 == 0 else 1
 
 
+def test_rows_reach_a_training_task_once_between_checks(spark, rows, monkeypatch):
+    taken, plain = spark.sparkContext.accumulator(0), network.matrix_of
+
+    def counted(column):
+        found = plain(column)
+        taken.add(len(found) if found.shape[1] == 3 else 0)
+        return found
+
+    monkeypatch.setattr(network, "matrix_of", counted)
+    fit = rows.where("part = 'fit'")
+    train_networks(fit, max_epochs=5, check_every=5, **SETTINGS)
+    assert taken.value == fit.count()
+
+
+def test_rows_in_a_temporary_file_train_the_same_network(spark, rows, monkeypatch):
+    held = history(train_networks(rows, max_epochs=4, check_every=2, **SETTINGS)[0])
+    monkeypatch.setattr(network, "HELD_BYTES", 0)
+    assert history(train_networks(rows, max_epochs=4, check_every=2, **SETTINGS)[0]) == held
+
+
 def test_shards_learn_together(spark, rows):
     checks, states = train_networks(rows, max_epochs=30, shards=3, width=16, depth=1, batch=16, seed=3)
     spread = {"A": 1.4, "B": 1.4 * 2500}
