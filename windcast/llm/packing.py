@@ -26,6 +26,7 @@ from windcast.llm.words import Hasher, in_slices, text_bytes, word_spans
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 KEPT_WORDS = 1_000_000
+TOKENIZED_BYTES = 1 << 19  # text tokenized at once; the work on it takes some thirty times as much memory
 LONG_SENTENCE = 64  # longer stretches of tokens may also be cut after each so many
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -58,7 +59,8 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes of the words seen, in ascending order, and the place of each one's ids.
+        self.known, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.at = array("I"), array("q", [0])
         self._keep(self.endings)
 
@@ -67,6 +69,13 @@ class WordTokenizer:
             self.ids.extend(ids)
             self.at.append(len(self.ids))
 
+    def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each hash among the known ones, and whether it is one of them."""
+        at = np.searchsorted(self.known, hashes)
+        known = at < len(self.known)
+        known[known] = self.known[at[known]] == hashes[known]
+        return at, known
+
     def _encode(self, words: list[bytes]) -> list[list[int]]:
         """Ids of each lower-case word; one of letters only needs no splitting."""
         plain = [ONE_PIECE.fullmatch(w) is not None for w in words]
@@ -93,18 +102,19 @@ class WordTokenizer:
         which, hashes = pd.factorize(self.hasher.spans(lower, starts, core))
         first = np.zeros(len(hashes), np.int64)
         first[which[::-1]] = np.arange(len(which))[::-1]
-        keys = hashes.tolist()
         if len(self.known) > KEPT_WORDS:
             self._forget()
-        new = [i for i, h in enumerate(keys) if h not in self.known]
-        self.known.update(zip((keys[i] for i in new), range(len(self.at) - 1, len(self.at) - 1 + len(new))))
+        new = np.flatnonzero(~self._look_up(hashes)[1])
+        known = np.concatenate((self.known, hashes[new]))
+        order = np.argsort(known, kind="stable")
+        self.known, self.places = known[order], np.concatenate((self.places, len(self.at) - 1 + np.arange(len(new))))[order]
         raw = lower.tobytes()
         self._keep(self._encode([raw[a:b] for a, b in zip(starts[first[new]].tolist(), core[first[new]].tolist())]))
-        slots = np.column_stack((np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[which], ending)).reshape(-1)
-        at = np.array(self.at)
+        slots = np.column_stack((self.places[self._look_up(hashes)[0]][which], ending)).reshape(-1)
+        at = np.frombuffer(self.at, np.int64)
         sizes = at[slots + 1] - at[slots]
         done = np.concatenate(([0], np.cumsum(sizes)))
-        ids = np.array(self.ids, "<u4")[np.repeat(at[slots] - done[:-1], sizes) + np.arange(done[-1])]
+        ids = np.frombuffer(self.ids, np.uint32)[np.repeat(at[slots] - done[:-1], sizes) + np.arange(done[-1])].astype("<u4", copy=False)
         closes, done = SENTENCE_END[data[ends - 1]], done[::2]
         spans = list(zip(rows[:-1].tolist(), rows[1:].tolist()))
         return [ids[done[a] : done[b]] for a, b in spans], [done[a + 1 : b + 1][closes[a:b]] - done[a] for a, b in spans]
@@ -180,8 +190,9 @@ def _pack_partition(batches: Iterator[pa.RecordBatch], path: str, window: int, e
 
     for batch in batches:
         for rows in in_slices(batch):
-            for doc_id, ids, sentences in zip(rows.column("doc_id").to_pylist(), *tokenizer(rows.column("text"))):
-                held.append((doc_id, 0, np.append(ids, end), len(ids) + 1, sentences))
+            for few in in_slices(rows, size=TOKENIZED_BYTES):
+                for doc_id, ids, sentences in zip(few.column("doc_id").to_pylist(), *tokenizer(few.column("text"))):
+                    held.append((doc_id, 0, np.append(ids, end), len(ids) + 1, sentences))
             yield emit(last=False)
     if held:
         yield emit(last=True)

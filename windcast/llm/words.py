@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -44,7 +44,7 @@ class Hasher:
         return mix((sums[ends] - sums[starts]) * down[starts])
 
     def spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hash of data[start:end] for spans in ascending order; works in blocks of about a megabyte."""
+        """Hash of data[start:end] for spans in ascending order; works in blocks, as it takes some forty times their memory."""
         out = np.zeros(len(starts), np.uint64)
         cuts = np.searchsorted(starts, np.arange(0, len(data) + BLOCK, BLOCK))
         for a, b in zip(cuts[:-1], cuts[1:]):
